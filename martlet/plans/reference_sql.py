@@ -1,0 +1,25 @@
+"""Independent SQL statements of what the jobs compute, for cross-checking.
+
+Each ``sql/<name>.sql`` file states one job's result in plain SQL over the
+input tables (as views named after them).  A file may embed another as a
+subquery with ``{{other_name}}``.  The statements are written for DuckDB and
+serve only to test the Spark jobs against a second engine.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+_DIR = Path(__file__).parent / "sql"
+_REF = re.compile(r"\{\{(\w+)\}\}")
+
+
+def names() -> list[str]:
+    return sorted(p.stem for p in _DIR.glob("*.sql"))
+
+
+def reference_sql(name: str) -> str:
+    """SQL text of ``name`` with every embedded statement expanded."""
+    text = (_DIR / f"{name}.sql").read_text()
+    return _REF.sub(lambda m: "(\n" + reference_sql(m.group(1)) + "\n)", text)
