@@ -9,10 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martlet.operators.dimension import CITY, CUSTOMER, DIMENSIONS, ITEM, load_dimension
 from martlet.plans import facts as _facts
+from martlet.plans import profiles as _profiles
+from martlet.plans import quality as _quality
 from martlet.plans import retention as _retention
+from martlet.plans import revenue as _revenue
 from martlet.plans import staging as _staging
-from martlet.sources.tables import MartInputs
+from martlet.sources.tables import MartInputs, read_table
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> MartInputs:
@@ -46,3 +50,169 @@ def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_retention_iso_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The retention report at true weekly grain (ISO year and week)."""
     return _retention.retention_report(_signed_facts(spark, tables_dir), "iso_week")
+
+
+# ---------------------------------------------------------------- dimensions
+
+def _dims(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {spec.name: read_table(spark, tables_dir, spec.name) for spec in DIMENSIONS}
+
+
+def _load(spec, spark: SparkSession, tables_dir: str) -> DataFrame:
+    dim = read_table(spark, tables_dir, spec.name)
+    return load_dimension(spec, dim, stage_increments(spark, tables_dir))
+
+
+def load_d_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The city dimension after adding cities first seen in staging."""
+    return _load(CITY, spark, tables_dir)
+
+
+def load_d_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer dimension after adding customers first seen in staging."""
+    return _load(CUSTOMER, spark, tables_dir)
+
+
+def load_d_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The item dimension after adding items first seen in staging."""
+    return _load(ITEM, spark, tables_dir)
+
+
+# ------------------------------------------------------------------- quality
+
+def increment_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed row that breaks a staging rule, with the rule."""
+    i = _inputs(spark, tables_dir)
+    return _quality.increment_rule_violations(i.order_log_inc, i.order_log_inc_v1)
+
+
+def dimension_key_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated surrogate ids or natural keys in the stored dimensions."""
+    return _quality.dimension_key_duplicates(_dims(spark, tables_dir))
+
+
+def dimension_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New staging keys that would make a dimension load fail."""
+    return _quality.dimension_conflicts(_dims(spark, tables_dir), stage_increments(spark, tables_dir))
+
+
+def dimension_width_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged names too wide for the dimension columns."""
+    return _quality.dimension_width_violations(stage_increments(spark, tables_dir))
+
+
+def fact_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts whose item, customer or city is missing from the stored dimensions."""
+    return _quality.fact_orphans(_signed_facts(spark, tables_dir), _dims(spark, tables_dir))
+
+
+def out_of_calendar_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged events dated outside the calendar."""
+    return _facts.out_of_calendar(stage_increments(spark, tables_dir))
+
+
+def manifest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The file manifest against the landed rows."""
+    i = _inputs(spark, tables_dir)
+    return _quality.manifest_reconciliation(i.increment_files, i.order_log_inc, i.order_log_inc_v1)
+
+
+# ------------------------------------------------------------------ profiles
+
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files delivered more than once."""
+    i = _inputs(spark, tables_dir)
+    return _profiles.duplicate_deliveries(i.order_log_inc, i.order_log_inc_v1)
+
+
+def in_file_key_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order keys on several lines of one file."""
+    i = _inputs(spark, tables_dir)
+    return _profiles.in_file_key_repeats(i.order_log_inc, i.order_log_inc_v1)
+
+
+def name_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys whose names are spelled several ways in staging."""
+    return _profiles.name_spelling_variants(stage_increments(spark, tables_dir))
+
+
+def status_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw status values of the current layout."""
+    return _profiles.status_value_counts(_inputs(spark, tables_dir).order_log_inc)
+
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business day, how many landed events are older than the day before."""
+    i = _inputs(spark, tables_dir)
+    return _profiles.late_arrival_profile(i.order_log_inc, i.order_log_inc_v1)
+
+
+def _versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _staging.file_versions(_inputs(spark, tables_dir))
+
+
+def resent_key_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What later sends of an order key changed."""
+    return _profiles.resent_key_changes(_versions(spark, tables_dir))
+
+
+def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How statuses moved between a key's first and final version."""
+    return _profiles.status_transitions(_versions(spark, tables_dir))
+
+
+def refund_lag_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between a sale's business day and the resend that refunded it."""
+    return _profiles.refund_lag_days(_versions(spark, tables_dir))
+
+
+def staging_merge_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per applied file: keys inserted, updated and unchanged in staging."""
+    return _profiles.staging_merge_audit(_versions(spark, tables_dir))
+
+
+def new_entities_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities, customers and items each business day brings for the first time."""
+    i = _inputs(spark, tables_dir)
+    cleaned = _staging.cleaned_rows(_staging.landed_rows(i.order_log_inc, i.order_log_inc_v1))
+    files = _staging.accepted_files(cleaned, _staging.file_order(i.increment_files))
+    rows = _staging.accepted_rows(cleaned, _staging.file_order(i.increment_files))
+    days = files.select("batch_date").distinct()
+    return _profiles.new_entities_per_day(rows, days, i.user_order_log)
+
+
+def customer_city_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers ordering from several cities."""
+    return _revenue.customer_city_moves(stage_increments(spark, tables_dir))
+
+
+# ------------------------------------------------------------------- revenue
+
+def _fact_slice(fn):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return fn(_signed_facts(spark, tables_dir))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+net_revenue_by_city_month = _fact_slice(_revenue.net_revenue_by_city_month)
+net_revenue_by_item_week = _fact_slice(_revenue.net_revenue_by_item_week)
+revenue_rollup_calendar = _fact_slice(_revenue.revenue_rollup_calendar)
+weekday_revenue = _fact_slice(_revenue.weekday_revenue)
+daily_sales_summary = _fact_slice(_revenue.daily_sales_summary)
+top_items_by_month = _fact_slice(_revenue.top_items_by_month)
+top_customers_by_revenue = _fact_slice(_revenue.top_customers_by_revenue)
+refund_summary_by_item = _fact_slice(_revenue.refund_summary_by_item)
+refund_rate_by_city_month = _fact_slice(_revenue.refund_rate_by_city_month)
+weekly_active_customers = _fact_slice(_revenue.weekly_active_customers)
+first_purchase_cohorts = _fact_slice(_revenue.first_purchase_cohorts)
+repeat_purchase_rate_by_month = _fact_slice(_revenue.repeat_purchase_rate_by_month)
+customer_lifetime_summary = _fact_slice(_revenue.customer_lifetime_summary)
+customer_order_gaps = _fact_slice(_revenue.customer_order_gaps)
+
+
+def net_revenue_by_city_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per city, named by the city dimension after its load."""
+    return _revenue.net_revenue_by_city_name(_signed_facts(spark, tables_dir), load_d_city(spark, tables_dir))

@@ -181,6 +181,12 @@ def rejected_files(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def accepted_files(cleaned: DataFrame, files: DataFrame) -> DataFrame:
+    """Files of the manifest that no bad row rejects (including files without rows)."""
+    bad = cleaned.where(F.size("rules") > 0).select("file_name").distinct()
+    return files.join(bad, "file_name", "left_anti")
+
+
 def accepted_rows(cleaned: DataFrame, files: DataFrame) -> DataFrame:
     """Rows of accepted files, dated and ordered by the manifest."""
     bad = cleaned.where(F.size("rules") > 0).select("file_name").distinct()
