@@ -7,15 +7,21 @@ in ``martlet.plans``; nothing here collects rows to the driver.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlet.operators.dimension import CITY, CUSTOMER, DIMENSIONS, ITEM, load_dimension
 from martlet.plans import facts as _facts
+from martlet.plans import history as _history
 from martlet.plans import profiles as _profiles
 from martlet.plans import quality as _quality
 from martlet.plans import retention as _retention
 from martlet.plans import revenue as _revenue
 from martlet.plans import staging as _staging
+from martlet.plans import warehouse as _warehouse
+from martlet.session import work_dir
 from martlet.sources.tables import MartInputs, read_table
 
 
@@ -216,3 +222,76 @@ customer_order_gaps = _fact_slice(_revenue.customer_order_gaps)
 def net_revenue_by_city_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per city, named by the city dimension after its load."""
     return _revenue.net_revenue_by_city_name(_signed_facts(spark, tables_dir), load_d_city(spark, tables_dir))
+
+
+# ------------------------------------------------------------- through time
+
+# Last business day of the legacy file layout.
+LAST_LEGACY_DAY = _dt.date(2024, 3, 31)
+# A mid-quarter legacy day whose files are re-delivered after all later ones.
+REPLAY_DAY = _dt.date(2024, 2, 15)
+# Day up to which the stored report is built before the incremental refresh.
+REFRESH_FROM_DAY = _dt.date(2024, 12, 15)
+
+
+def staging_as_of_date(spark: SparkSession, tables_dir: str, day: _dt.date = LAST_LEGACY_DAY) -> DataFrame:
+    """Staging after applying only the files of business days up to ``day``."""
+    return _staging.stage_increments(_inputs(spark, tables_dir), through=day)
+
+
+def replay_past_batch(spark: SparkSession, tables_dir: str, day: _dt.date = REPLAY_DAY) -> DataFrame:
+    """Staging after re-delivering ``day``'s files once all later files were applied."""
+    i = _inputs(spark, tables_dir)
+    state = _staging.staging_state(i)
+    cleaned = _staging.cleaned_rows(_staging.landed_rows(i.order_log_inc, i.order_log_inc_v1))
+    files = _staging.file_order(i.increment_files).where(F.col("batch_date") == F.lit(day))
+    replayed = _staging.apply_rows(state, _staging.accepted_rows(cleaned, files))
+    return replayed.select(*_staging.OUTPUT_COLUMNS)
+
+
+def _day_rows(i: MartInputs) -> tuple[DataFrame, DataFrame]:
+    days = _history.business_days(i.increment_files)
+    first = days.agg(F.min("batch_date")).first()[0]
+    return _history.day_versions(_staging.file_versions(i), first), days
+
+
+def fact_append_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact size and total after each day of the append-all-staging-daily load."""
+    day_rows, days = _day_rows(_inputs(spark, tables_dir))
+    return _history.fact_append_replay(day_rows, days)
+
+
+def retention_append_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The retention report over facts re-appended from all of staging every day."""
+    day_rows, days = _day_rows(_inputs(spark, tables_dir))
+    facts = _facts.signed_facts(_history.with_copies(day_rows, days), keep=("copies",))
+    return _retention.retention_report(facts, "day")
+
+
+def d_customer_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer dimension grown day by day, with the day each customer was inserted."""
+    i = _inputs(spark, tables_dir)
+    dim = read_table(spark, tables_dir, CUSTOMER.name)
+    day_rows, _ = _day_rows(i)
+    growth = _history.dimension_growth(CUSTOMER, dim, day_rows)
+    return _history.grown_dimension(CUSTOMER, dim, growth, _history.first_failure(growth))
+
+
+def retention_incremental_refresh(
+    spark: SparkSession, tables_dir: str, start_day: _dt.date = REFRESH_FROM_DAY
+) -> DataFrame:
+    """The stored report after refreshing only the week numbers later files touch."""
+    root = work_dir(spark, "retention_refresh")
+    return _warehouse.incremental_refresh(spark, _inputs(spark, tables_dir), root, start_day)
+
+
+def retention_revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ISO week number, fact total against the report's new plus returning revenue."""
+    facts = _signed_facts(spark, tables_dir)
+    return _retention.revenue_reconciliation(facts, _retention.retention_report(facts, "day"))
+
+
+def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole daily load for every business day into a fresh warehouse; the report."""
+    root = work_dir(spark, "daily_run")
+    return _warehouse.run_daily_load(spark, _inputs(spark, tables_dir), _dims(spark, tables_dir), root)

@@ -34,12 +34,11 @@ OUT_OF_CALENDAR = (
 )
 
 
-def signed_facts(staging: DataFrame) -> DataFrame:
+def signed_facts(staging: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Facts without surrogate ids, plus ``fact_date`` for date slicing.
 
     Output: uniq_id, fact_date, date_id, item_id, customer_id, city_id,
-    quantity, payment_amount, and every other column of ``staging`` that the
-    caller needs is dropped.
+    quantity, payment_amount and the ``keep`` columns of ``staging``.
     """
     d = F.to_date(F.col("date_time"))
     checked = F.when(in_calendar(d), d).otherwise(F.raise_error(F.lit(OUT_OF_CALENDAR)).cast("date"))
@@ -51,6 +50,7 @@ def signed_facts(staging: DataFrame) -> DataFrame:
         "city_id",
         "quantity",
         signed_amount(F.col("payment_amount"), F.col("status")).alias("payment_amount"),
+        *keep,
     ).withColumn("date_id", date_key("fact_date"))
 
 
@@ -59,6 +59,11 @@ def sales_facts(staging: DataFrame, id_start: int = 0) -> DataFrame:
     return assign_ids(signed_facts(staging), ["uniq_id"], id_start).select(*FACT_COLUMNS)
 
 
+def with_fact_dates(facts: DataFrame) -> DataFrame:
+    """Stored facts with ``fact_date`` recovered from ``date_id``."""
+    return facts.withColumn("fact_date", F.to_date(F.col("date_id").cast("string"), "yyyyMMdd"))
+
+
 def out_of_calendar(staging: DataFrame) -> DataFrame:
     """Staging rows whose event date lies outside the calendar."""
     d = F.to_date(F.col("date_time"))
