@@ -22,6 +22,10 @@ from martlet.plans import revenue as _revenue
 from martlet.plans import staging as _staging
 from martlet.plans import warehouse as _warehouse
 from martlet.session import work_dir
+from martlet.sources import landing as _landing
+from martlet.sources.store import BatchStore
+from martlet.streaming import aggregates as _aggregates
+from martlet.streaming.ingest import StreamingStaging
 from martlet.sources.tables import MartInputs, read_table
 
 
@@ -295,3 +299,79 @@ def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole daily load for every business day into a fresh warehouse; the report."""
     root = work_dir(spark, "daily_run")
     return _warehouse.run_daily_load(spark, _inputs(spark, tables_dir), _dims(spark, tables_dir), root)
+
+
+# ------------------------------------------------------------------- landing
+
+def land_increment_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every landed file back as its headed CSV, then read all CSVs back as text."""
+    i = _inputs(spark, tables_dir)
+    root = work_dir(spark, "landing")
+    _landing.land_files(spark, i.order_log_inc, "v2", root, f"{root}/_write_v2")
+    _landing.land_files(spark, i.order_log_inc_v1, "v1", root, f"{root}/_write_v1")
+    back = _landing.read_landed(spark, root, "v2").unionByName(_landing.read_landed(spark, root, "v1"))
+    return back.drop("batch_date")
+
+
+# ----------------------------------------------------------------- streaming
+
+# Files each layout's stream takes per micro-batch in the named streaming jobs.
+STREAM_FILES_PER_TRIGGER = 64
+
+
+def _streaming(spark: SparkSession, tables_dir: str, name: str, derived=None, fail_after=None):
+    i = _inputs(spark, tables_dir)
+    root = work_dir(spark, name)
+    landing = f"{root}/landing"
+    _landing.land_files(spark, i.order_log_inc, "v2", landing, f"{root}/_write_v2")
+    _landing.land_files(spark, i.order_log_inc_v1, "v1", landing, f"{root}/_write_v1")
+    store = BatchStore(spark, f"{root}/tables")
+    stream = StreamingStaging(spark, i.increment_files, i.user_order_log, store, derived or {}, fail_after)
+    return stream, landing, f"{root}/checkpoint"
+
+
+def staging_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging maintained by a file stream over the landed CSVs."""
+    stream, landing, checkpoint = _streaming(spark, tables_dir, "stream_ingest")
+    stream.run(landing, checkpoint, STREAM_FILES_PER_TRIGGER)
+    return stream.staging()
+
+
+def staging_stream_restart(spark: SparkSession, tables_dir: str, stop_after: int = 2) -> DataFrame:
+    """The streaming load stopped after ``stop_after`` micro-batches, then restarted from its checkpoint."""
+    stream, landing, checkpoint = _streaming(spark, tables_dir, "stream_restart", fail_after=stop_after)
+    try:
+        stream.run(landing, checkpoint, STREAM_FILES_PER_TRIGGER)
+    except Exception as stopped:
+        if "stopped on purpose" not in str(stopped):
+            raise
+    stream.fail_after_batches = None
+    stream.run(landing, checkpoint, STREAM_FILES_PER_TRIGGER)
+    return stream.staging()
+
+
+def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event day net revenue, kept current while files stream in."""
+    stream, landing, checkpoint = _streaming(
+        spark, tables_dir, "stream_daily_revenue", {"daily_revenue": _aggregates.DAILY_REVENUE}
+    )
+    stream.run(landing, checkpoint, STREAM_FILES_PER_TRIGGER)
+    return _aggregates.daily_revenue_view(stream.store.read("daily_revenue"))
+
+
+def stream_customer_week_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per customer and ISO week number, kept current while files stream in."""
+    stream, landing, checkpoint = _streaming(
+        spark, tables_dir, "stream_week_orders", {"customer_week_orders": _aggregates.CUSTOMER_WEEK_ORDERS}
+    )
+    stream.run(landing, checkpoint, STREAM_FILES_PER_TRIGGER)
+    return stream.store.read("customer_week_orders").select("customer_id", "period_id", "orders_in_week")
+
+
+def stream_retention_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The retention report with estimated customer counts, kept current on the stream."""
+    stream, landing, checkpoint = _streaming(
+        spark, tables_dir, "stream_retention", {"retention_approx": _aggregates.APPROX_REPORT}
+    )
+    stream.run(landing, checkpoint, STREAM_FILES_PER_TRIGGER)
+    return stream.store.read("retention_approx")

@@ -11,6 +11,7 @@ writes again.  Versions are never removed here.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,3 +69,55 @@ class TableStore:
         target = self.path(name, version)
         writer.parquet(target)
         return self.spark.read.parquet(target)
+
+
+class BatchStore:
+    """Tables versioned by micro-batch: version ``n`` is the state after batch ``n - 1``.
+
+    A retried micro-batch finds its version already committed and leaves it as
+    it is; a write that died before committing is ignored by readers and the
+    retry writes a fresh attempt next to it.  Results are therefore exactly
+    once, whatever the number of attempts.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._tables = TableStore(spark, root)
+
+    def _committed_attempt(self, name: str, version: int) -> str | None:
+        base = f"{self.root}/{name}/v={version:06d}"
+        p, fs = self._tables._fs(base)
+        if not fs.exists(p):
+            return None
+        for status in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
+            path = f"{base}/{status.getPath().getName()}"
+            if self._tables._exists(f"{path}/_SUCCESS"):
+                return path
+        return None
+
+    def read(self, name: str, at_most: int | None = None) -> DataFrame | None:
+        """The newest committed version not above ``at_most``."""
+        base = f"{self.root}/{name}"
+        p, fs = self._tables._fs(base)
+        if not fs.exists(p):
+            return None
+        versions = []
+        for status in fs.listStatus(p):
+            m = _VERSION.match(status.getPath().getName())
+            if m and (at_most is None or int(m.group(1)) <= at_most):
+                versions.append(int(m.group(1)))
+        for version in sorted(versions, reverse=True):
+            path = self._committed_attempt(name, version)
+            if path is not None:
+                return self.spark.read.parquet(path)
+        return None
+
+    def write(self, name: str, version: int, df: DataFrame) -> DataFrame:
+        """Commit ``df`` as ``version`` unless that version is already committed."""
+        done = self._committed_attempt(name, version)
+        if done is None:
+            done = f"{self.root}/{name}/v={version:06d}/a={uuid.uuid4().hex[:12]}"
+            df.write.mode("errorifexists").parquet(done)
+        return self.spark.read.parquet(done)
+
