@@ -18,6 +18,7 @@ from martlet.plans import history as _history
 from martlet.plans import profiles as _profiles
 from martlet.plans import quality as _quality
 from martlet.plans import retention as _retention
+from martlet.plans import sketches as _sketches
 from martlet.plans import revenue as _revenue
 from martlet.plans import staging as _staging
 from martlet.plans import warehouse as _warehouse
@@ -25,6 +26,8 @@ from martlet.session import work_dir
 from martlet.sources import landing as _landing
 from martlet.sources.store import BatchStore
 from martlet.streaming import aggregates as _aggregates
+from martlet.streaming import ingest as _ingest
+from martlet.streaming import watermark as _watermark
 from martlet.streaming.ingest import StreamingStaging
 from martlet.sources.tables import MartInputs, read_table
 
@@ -307,8 +310,8 @@ def land_increment_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every landed file back as its headed CSV, then read all CSVs back as text."""
     i = _inputs(spark, tables_dir)
     root = work_dir(spark, "landing")
-    _landing.land_files(spark, i.order_log_inc, "v2", root, f"{root}/_write_v2")
-    _landing.land_files(spark, i.order_log_inc_v1, "v1", root, f"{root}/_write_v1")
+    _landing.land_files(i.order_log_inc, "v2", root)
+    _landing.land_files(i.order_log_inc_v1, "v1", root)
     back = _landing.read_landed(spark, root, "v2").unionByName(_landing.read_landed(spark, root, "v1"))
     return back.drop("batch_date")
 
@@ -323,8 +326,8 @@ def _streaming(spark: SparkSession, tables_dir: str, name: str, derived=None, fa
     i = _inputs(spark, tables_dir)
     root = work_dir(spark, name)
     landing = f"{root}/landing"
-    _landing.land_files(spark, i.order_log_inc, "v2", landing, f"{root}/_write_v2")
-    _landing.land_files(spark, i.order_log_inc_v1, "v1", landing, f"{root}/_write_v1")
+    _landing.land_files(i.order_log_inc, "v2", landing)
+    _landing.land_files(i.order_log_inc_v1, "v1", landing)
     store = BatchStore(spark, f"{root}/tables")
     stream = StreamingStaging(spark, i.increment_files, i.user_order_log, store, derived or {}, fail_after)
     return stream, landing, f"{root}/checkpoint"
@@ -375,3 +378,50 @@ def stream_retention_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     stream.run(landing, checkpoint, STREAM_FILES_PER_TRIGGER)
     return stream.store.read("retention_approx")
+
+
+def stream_event_day_counts_with_watermark(spark: SparkSession, tables_dir: str, lateness: str = "1 day") -> DataFrame:
+    """Rows per event day from the landed-file stream, each day closed by the watermark."""
+    i = _inputs(spark, tables_dir)
+    root = work_dir(spark, "stream_event_days")
+    landing = f"{root}/landing"
+    _landing.land_files(i.order_log_inc, "v2", landing)
+    _landing.land_files(i.order_log_inc_v1, "v1", landing)
+    counts = _watermark.event_day_counts(_ingest.landed_stream(spark, landing, STREAM_FILES_PER_TRIGGER), lateness)
+    query = (
+        counts.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", f"{root}/counts")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema("event_day date, rows bigint").parquet(f"{root}/counts")
+
+
+# --------------------------------------------------------------- sketches
+
+def approx_distinct_customers_by_item_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers per item and fact date."""
+    return _sketches.approx_distinct_customers_by_item_day(_signed_facts(spark, tables_dir))
+
+
+def approx_weekly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct active customers per ISO year-week."""
+    return _sketches.approx_weekly_active_customers(_signed_facts(spark, tables_dir))
+
+
+def approx_amount_quantiles_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of signed amounts per city."""
+    return _sketches.approx_amount_quantiles_by_city(_signed_facts(spark, tables_dir))
+
+
+def approx_top_items_by_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items carrying at least one percent of all sold quantity."""
+    return _sketches.top_items_by_quantity_share(_signed_facts(spark, tables_dir))
+
+
+def approx_retention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The retention report with estimated customer counts and exact sums."""
+    return _retention.approx_retention_report(_signed_facts(spark, tables_dir))
