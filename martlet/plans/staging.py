@@ -22,15 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.values import (
+    AMOUNT_LIMIT,
     NAME_COLUMNS,
     NAME_WIDTH,
     STATUS_WIDTH,
     UNIQ_ID_WIDTH,
-    amount_out_of_range,
     empty_as_null,
-    is_bad_number,
-    staged_amount,
-    staged_quantity,
+    parsed_number,
 )
 from martlet.operators.merge import latest_per_key
 from martlet.sources.tables import STAGING_COLUMNS, MartInputs
@@ -95,66 +93,80 @@ def landed_rows(order_log_inc: DataFrame, order_log_inc_v1: DataFrame) -> DataFr
     return _layout(order_log_inc, "v2").unionByName(_layout(order_log_inc_v1, "v1"))
 
 
-def _text(name: str) -> Column:
-    return empty_as_null(F.col(name))
+def broken_rules(names: list[str]) -> Column:
+    """Array of the staging rules a row breaks (empty when the row is clean).
 
-
-def broken_rules(
-    uniq_id: Column,
-    status: Column,
-    quantity_text: Column,
-    amount_text: Column,
-    names: list[Column],
-) -> Column:
-    """Array of the staging rules a row breaks (empty when the row is clean)."""
+    Reads the columns prepared by ``cleaned_rows``: emptied text, and the
+    number texts with their parsed values.
+    """
     too_long_name = F.lit(False)
     for n in names:
         too_long_name = too_long_name | F.coalesce(F.char_length(n) > NAME_WIDTH, F.lit(False))
     checks = [
-        (uniq_id.isNull(), "missing_uniq_id"),
+        (F.col("uniq_id").isNull(), "missing_uniq_id"),
         (F.col("date_time").isNull(), "missing_date_time"),
         (F.col("city_id").isNull(), "missing_city_id"),
         (F.col("customer_id").isNull(), "missing_customer_id"),
         (F.col("item_id").isNull(), "missing_item_id"),
-        (F.coalesce(F.char_length(uniq_id) > UNIQ_ID_WIDTH, F.lit(False)), "uniq_id_too_long"),
+        (F.coalesce(F.char_length("uniq_id") > UNIQ_ID_WIDTH, F.lit(False)), "uniq_id_too_long"),
         (too_long_name, "name_too_long"),
-        (F.coalesce(F.char_length(status) > STATUS_WIDTH, F.lit(False)), "status_too_long"),
-        (is_bad_number(quantity_text), "bad_quantity"),
-        (is_bad_number(amount_text), "bad_amount"),
-        (amount_out_of_range(amount_text), "amount_out_of_range"),
+        (F.coalesce(F.char_length("status") > STATUS_WIDTH, F.lit(False)), "status_too_long"),
+        (F.col("quantity_text").isNotNull() & F.col("quantity_number").isNull(), "bad_quantity"),
+        (F.col("amount_text").isNotNull() & F.col("amount_cents").isNull(), "bad_amount"),
+        (F.coalesce(F.abs("amount_cents") >= F.lit(AMOUNT_LIMIT), F.lit(False)), "amount_out_of_range"),
     ]
-    return F.filter(F.array(*[F.when(c, F.lit(r)) for c, r in checks]), lambda x: x.isNotNull())
+    return F.array_compact(F.array(*[F.when(c, F.lit(r)) for c, r in checks]))
 
 
 def cleaned_rows(landed: DataFrame) -> DataFrame:
     """Landed rows typed as staging, with the rules each row breaks.
 
     Output: file_name, batch_date (as landed), line_no, layout, the staging
-    columns, and ``rules`` (array of rule names).
+    columns, and ``rules`` (array of rule names).  Texts are emptied and
+    numbers parsed once each, in their own projection, so no value is parsed
+    twice per row.
     """
-    uniq_id = _text("uniq_id")
-    names = [_text(n) for n in NAME_COLUMNS]
-    status = F.when(F.col("has_status"), _text("status")).otherwise(F.lit("shipped"))
-    quantity_text = _text("quantity")
-    amount_text = _text("payment_amount")
-    return landed.select(
+    texts = landed.select(
         "file_name",
         "batch_date",
         "line_no",
         "layout",
-        uniq_id.alias("uniq_id"),
+        empty_as_null(F.col("uniq_id")).alias("uniq_id"),
         "date_time",
         "city_id",
-        names[0].alias("city_name"),
+        empty_as_null(F.col("city_name")).alias("city_name"),
         "customer_id",
-        names[1].alias("first_name"),
-        names[2].alias("last_name"),
+        empty_as_null(F.col("first_name")).alias("first_name"),
+        empty_as_null(F.col("last_name")).alias("last_name"),
         "item_id",
-        names[3].alias("item_name"),
-        staged_quantity(quantity_text).alias("quantity"),
-        staged_amount(amount_text).alias("payment_amount"),
-        status.alias("status"),
-        broken_rules(uniq_id, status, quantity_text, amount_text, names).alias("rules"),
+        empty_as_null(F.col("item_name")).alias("item_name"),
+        empty_as_null(F.col("quantity")).alias("quantity_text"),
+        empty_as_null(F.col("payment_amount")).alias("amount_text"),
+        F.when(F.col("has_status"), empty_as_null(F.col("status"))).otherwise(F.lit("shipped")).alias("status"),
+    )
+    parsed = texts.select(
+        "*",
+        F.round(parsed_number(F.col("quantity_text")), 0).alias("quantity_number"),
+        F.round(parsed_number(F.col("amount_text")), 2).alias("amount_cents"),
+    )
+    return parsed.select(
+        "file_name",
+        "batch_date",
+        "line_no",
+        "layout",
+        "uniq_id",
+        "date_time",
+        "city_id",
+        "city_name",
+        "customer_id",
+        "first_name",
+        "last_name",
+        "item_id",
+        "item_name",
+        F.col("quantity_number").try_cast("bigint").alias("quantity"),
+        F.when(F.abs("amount_cents") < F.lit(AMOUNT_LIMIT), F.col("amount_cents")).cast("decimal(10,2)").alias("payment_amount"),
+        "status",
+        broken_rules(NAME_COLUMNS).alias("rules"),
     )
 
 
