@@ -37,7 +37,7 @@ def day(text: str) -> dt.date:
 def csv_lines(batch: str, file_name: str, text: str, with_status: bool) -> list[tuple]:
     """Landed rows from CSV-like lines: id,uniq_id,date_time,city_id,... (status last if present)."""
     rows = []
-    for n, line in enumerate(text.strip().splitlines(), start=1):
+    for n, line in enumerate(text.strip("\n").splitlines(), start=1):
         f = line.split(",")
         row = (
             day(batch), file_name, n, int(f[0]), f[1] or None, ts(f[2]) if f[2] else None,
