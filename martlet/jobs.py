@@ -22,7 +22,7 @@ from martlet.plans import sketches as _sketches
 from martlet.plans import revenue as _revenue
 from martlet.plans import staging as _staging
 from martlet.plans import warehouse as _warehouse
-from martlet.session import work_dir
+from martlet.session import reuse, work_dir
 from martlet.sources import landing as _landing
 from martlet.sources.store import BatchStore
 from martlet.streaming import aggregates as _aggregates
@@ -280,7 +280,7 @@ def d_customer_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _inputs(spark, tables_dir)
     dim = read_table(spark, tables_dir, CUSTOMER.name)
     day_rows, _ = _day_rows(i)
-    growth = _history.dimension_growth(CUSTOMER, dim, day_rows)
+    growth = reuse(_history.dimension_growth(CUSTOMER, dim, day_rows))
     return _history.grown_dimension(CUSTOMER, dim, growth, _history.first_failure(growth))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.operators.keys import assign_ids, max_id
+from martlet.session import reuse
 
 
 @dataclass(frozen=True)
@@ -103,7 +104,7 @@ def load_dimension(
     spec: DimensionSpec, dim: DataFrame, staging: DataFrame, report_limit: int = 20
 ) -> DataFrame:
     """The dimension after inserting unseen keys; raises on conflicting keys."""
-    spellings = unseen_spellings(spec, dim, staging)
+    spellings = reuse(unseen_spellings(spec, dim, staging))
     bad = conflicting_keys(spec, spellings).limit(report_limit).collect()
     if bad:
         raise DimensionLoadError(spec.name, [r["key_value"] for r in bad])

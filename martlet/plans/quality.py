@@ -20,7 +20,7 @@ def increment_rule_violations(order_log_inc: DataFrame, order_log_inc_v1: DataFr
     """One row per (file_name, line_no, rule) broken by a landed row."""
     cleaned = cleaned_rows(landed_rows(order_log_inc, order_log_inc_v1))
     return (
-        cleaned.where(F.size("rules") > 0)
+        cleaned.where(F.col("bad"))
         .select("file_name", "batch_date", "line_no", F.explode("rules").alias("rule"))
         .dropDuplicates(["file_name", "line_no", "rule"])
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.dates import iso_week, iso_year
+from martlet.session import reuse
 
 
 def approx_distinct_customers_by_item_day(facts: DataFrame, lg_k: int = 12) -> DataFrame:
@@ -56,7 +57,7 @@ def top_items_by_quantity_share(facts: DataFrame, min_share: float = 0.01) -> Da
     exact at no extra cost; only the grand total (one number) reaches the
     driver to set the threshold.
     """
-    per_item = facts.groupBy("item_id").agg(F.sum("quantity").alias("quantity"))
+    per_item = reuse(facts.groupBy("item_id").agg(F.sum("quantity").alias("quantity")))
     total = per_item.agg(F.sum("quantity")).first()[0]
     if not total:
         return per_item.limit(0).select("item_id", F.lit(0.0).alias("share_est"))

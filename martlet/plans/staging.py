@@ -93,16 +93,13 @@ def landed_rows(order_log_inc: DataFrame, order_log_inc_v1: DataFrame) -> DataFr
     return _layout(order_log_inc, "v2").unionByName(_layout(order_log_inc_v1, "v1"))
 
 
-def broken_rules(names: list[str]) -> Column:
-    """Array of the staging rules a row breaks (empty when the row is clean).
-
-    Reads the columns prepared by ``cleaned_rows``: emptied text, and the
-    number texts with their parsed values.
-    """
+def rule_checks(names: list[str]) -> list[tuple[Column, str]]:
+    """(condition, rule name) for each staging rule, over the columns prepared by
+    ``cleaned_rows``: emptied text, and the number texts with their parsed values."""
     too_long_name = F.lit(False)
     for n in names:
         too_long_name = too_long_name | F.coalesce(F.char_length(n) > NAME_WIDTH, F.lit(False))
-    checks = [
+    return [
         (F.col("uniq_id").isNull(), "missing_uniq_id"),
         (F.col("date_time").isNull(), "missing_date_time"),
         (F.col("city_id").isNull(), "missing_city_id"),
@@ -115,14 +112,27 @@ def broken_rules(names: list[str]) -> Column:
         (F.col("amount_text").isNotNull() & F.col("amount_cents").isNull(), "bad_amount"),
         (F.coalesce(F.abs("amount_cents") >= F.lit(AMOUNT_LIMIT), F.lit(False)), "amount_out_of_range"),
     ]
-    return F.array_compact(F.array(*[F.when(c, F.lit(r)) for c, r in checks]))
+
+
+def broken_rules(checks: list[tuple[Column, str]]) -> tuple[Column, Column]:
+    """A ``bad`` flag and, for bad rows only, the array of rules broken.
+
+    The flag is a plain disjunction (code-generated); the rule array needs an
+    interpreted array filter, so it is built only for the rare bad rows.
+    """
+    bad = F.lit(False)
+    for cond, _ in checks:
+        bad = bad | cond
+    names = F.array_compact(F.array(*[F.when(c, F.lit(r)) for c, r in checks]))
+    return bad, F.when(bad, names)
 
 
 def cleaned_rows(landed: DataFrame) -> DataFrame:
     """Landed rows typed as staging, with the rules each row breaks.
 
     Output: file_name, batch_date (as landed), line_no, layout, the staging
-    columns, and ``rules`` (array of rule names).  Texts are emptied and
+    columns, ``bad`` and ``rules`` (names of the rules broken, NULL for clean
+    rows).  Texts are emptied and
     numbers parsed once each, in their own projection, so no value is parsed
     twice per row.
     """
@@ -149,6 +159,7 @@ def cleaned_rows(landed: DataFrame) -> DataFrame:
         F.round(parsed_number(F.col("quantity_text")), 0).alias("quantity_number"),
         F.round(parsed_number(F.col("amount_text")), 2).alias("amount_cents"),
     )
+    bad, rules = broken_rules(rule_checks(NAME_COLUMNS))
     return parsed.select(
         "file_name",
         "batch_date",
@@ -166,7 +177,8 @@ def cleaned_rows(landed: DataFrame) -> DataFrame:
         F.col("quantity_number").try_cast("bigint").alias("quantity"),
         F.when(F.abs("amount_cents") < F.lit(AMOUNT_LIMIT), F.col("amount_cents")).cast("decimal(10,2)").alias("payment_amount"),
         "status",
-        broken_rules(NAME_COLUMNS).alias("rules"),
+        bad.alias("bad"),
+        rules.alias("rules"),
     )
 
 
@@ -186,7 +198,7 @@ def rejected_files(cleaned: DataFrame) -> DataFrame:
     the map side.
     """
     return (
-        cleaned.where(F.size("rules") > 0)
+        cleaned.where(F.col("bad"))
         .select("file_name", F.explode("rules").alias("rule"))
         .groupBy("file_name")
         .agg(F.array_sort(F.collect_set("rule")).alias("rules"))
@@ -195,15 +207,15 @@ def rejected_files(cleaned: DataFrame) -> DataFrame:
 
 def accepted_files(cleaned: DataFrame, files: DataFrame) -> DataFrame:
     """Files of the manifest that no bad row rejects (including files without rows)."""
-    bad = cleaned.where(F.size("rules") > 0).select("file_name").distinct()
+    bad = cleaned.where(F.col("bad")).select("file_name").distinct()
     return files.join(bad, "file_name", "left_anti")
 
 
 def accepted_rows(cleaned: DataFrame, files: DataFrame) -> DataFrame:
     """Rows of accepted files, dated and ordered by the manifest."""
-    bad = cleaned.where(F.size("rules") > 0).select("file_name").distinct()
+    bad = cleaned.where(F.col("bad")).select("file_name").distinct()
     return (
-        cleaned.drop("batch_date", "rules")
+        cleaned.drop("batch_date", "bad", "rules")
         .join(files, "file_name")
         .join(bad, "file_name", "left_anti")
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins from actual
 # sizes and splits skewed partitions, and Parquet timestamps without zone stay
@@ -50,3 +50,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "martlet", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and let later actions read the stored result.
+
+    Used for intermediates that a job reads several times (a check, then the
+    load).  The rows go to the shared checkpoint folder, so the lineage is cut
+    and a lost executor costs a re-read, not a recomputation from the inputs.
+    """
+    return df.checkpoint(eager=True)
