@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators.dimension import CITY, CUSTOMER, DIMENSIONS, ITEM, load_dimension
+from martlet.plans import calendar as _calendar
 from martlet.plans import facts as _facts
 from martlet.plans import history as _history
 from martlet.plans import profiles as _profiles
@@ -24,7 +25,7 @@ from martlet.plans import staging as _staging
 from martlet.plans import warehouse as _warehouse
 from martlet.session import reuse, work_dir
 from martlet.sources import landing as _landing
-from martlet.sources.store import BatchStore
+from martlet.sources.store import BatchStore, TableStore
 from martlet.streaming import aggregates as _aggregates
 from martlet.streaming import ingest as _ingest
 from martlet.streaming import watermark as _watermark
@@ -56,8 +57,13 @@ def classify_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The retention report per ISO week date label and item."""
-    return _retention.retention_report(_signed_facts(spark, tables_dir), "day")
+    """The retention report per ISO week date label and item, stored and fully refreshed.
+
+    The report is written as a new version of the stored table (created on
+    the first refresh) under the session's shared folder, and read back.
+    """
+    store = TableStore(spark, work_dir(spark, "customer_retention"))
+    return _warehouse.refresh_report(store, _signed_facts(spark, tables_dir))
 
 
 def customer_retention_iso_week(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,6 +120,21 @@ def dimension_width_violations(spark: SparkSession, tables_dir: str) -> DataFram
     return _quality.dimension_width_violations(stage_increments(spark, tables_dir))
 
 
+def staging_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files the staging load rejects: one row per file and rule, with the lines breaking it."""
+    i = _inputs(spark, tables_dir)
+    return _quality.quarantine_report(i.increment_files, i.order_log_inc, i.order_log_inc_v1)
+
+
+def fact_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar dimension for every day from the first to the last fact date."""
+    facts = _signed_facts(spark, tables_dir)
+    first, last = facts.agg(F.min("fact_date"), F.max("fact_date")).first()
+    if first is None:
+        return _calendar.calendar_dimension(spark).limit(0)
+    return _calendar.calendar_dimension(spark, first, last)
+
+
 def fact_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts whose item, customer or city is missing from the stored dimensions."""
     return _quality.fact_orphans(_signed_facts(spark, tables_dir), _dims(spark, tables_dir))

@@ -26,6 +26,19 @@ def increment_rule_violations(order_log_inc: DataFrame, order_log_inc_v1: DataFr
     )
 
 
+def quarantine_report(manifest: DataFrame, order_log_inc: DataFrame, order_log_inc_v1: DataFrame) -> DataFrame:
+    """Files of the manifest that the staging load rejects, per broken rule.
+
+    One row per (file_name, rule): the manifest's batch_date and how many
+    distinct lines of the file break the rule.
+    """
+    violations = increment_rule_violations(order_log_inc, order_log_inc_v1)
+    per_rule = violations.groupBy("file_name", "rule").agg(F.count(F.lit(1)).alias("bad_lines"))
+    return per_rule.join(manifest.select("file_name", "batch_date"), "file_name").select(
+        "file_name", "batch_date", "rule", "bad_lines"
+    )
+
+
 def dimension_key_duplicates(dims: dict[str, DataFrame]) -> DataFrame:
     """Values of a dimension's id or natural key held by more than one row."""
     parts = []
