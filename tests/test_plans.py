@@ -38,7 +38,7 @@ def test_no_python_and_no_cartesian(spark, tables, name):
 
 
 def test_landed_id_column_is_never_read(spark, tables):
-    text = plan_text(jobs.customer_retention(spark, tables))
+    text = plan_text(jobs.classify_sales(spark, tables))
     scans = [line for line in text.splitlines() if "order_log_inc" in line and "FileScan" in line]
     assert scans
     assert all(",id:" not in line and "<id:" not in line for line in scans)
