@@ -42,14 +42,23 @@ def _month() -> Column:
     return F.trunc("fact_date", "month")
 
 
-def net_revenue_by_city_month(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("city_id", _month().alias("month")).agg(
+def net_revenue(facts: DataFrame, by: list[str | Column]) -> DataFrame:
+    """Signed revenue, fact count and refund count over any slice of the facts.
+
+    ``by`` lists fact columns or expressions (e.g. ``F.trunc("fact_date",
+    "month")``); join dimensions first to slice by their attributes.
+    """
+    return facts.groupBy(*by).agg(
         F.count(F.lit(1)).alias("facts"),
         _revenue().alias("revenue"),
         _refund_facts().alias("refund_facts"),
     )
 
 
+def net_revenue_by_city_month(facts: DataFrame) -> DataFrame:
+    return net_revenue(facts, ["city_id", _month().alias("month")])
+
+
 def net_revenue_by_city_name(facts: DataFrame, cities: DataFrame) -> DataFrame:
     per_city = facts.groupBy("city_id").agg(
         F.count(F.lit(1)).alias("facts"), _revenue().alias("revenue")

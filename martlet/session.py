@@ -8,6 +8,7 @@ the cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,13 +39,22 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "martl
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises if the session names none."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return root
+    """The session's shared checkpoint folder.
+
+    On a cluster it must be set (``spark.checkpoint.dir``); a local-mode
+    session, whose only machine is the shared one, gets a fresh folder when
+    none is set.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="martlet-checkpoint-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -59,4 +69,5 @@ def reuse(df: DataFrame) -> DataFrame:
     load).  The rows go to the shared checkpoint folder, so the lineage is cut
     and a lost executor costs a re-read, not a recomputation from the inputs.
     """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
