@@ -298,11 +298,41 @@ def retention_append_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def d_customer_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer dimension grown day by day, with the day each customer was inserted."""
+    return _daily_dimension(CUSTOMER, spark, tables_dir)
+
+
+def _daily_dimension(spec, spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _inputs(spark, tables_dir)
-    dim = read_table(spark, tables_dir, CUSTOMER.name)
+    dim = read_table(spark, tables_dir, spec.name)
     day_rows, _ = _day_rows(i)
-    growth = reuse(_history.dimension_growth(CUSTOMER, dim, day_rows))
-    return _history.grown_dimension(CUSTOMER, dim, growth, _history.first_failure(growth))
+    growth = reuse(_history.dimension_growth(spec, dim, day_rows))
+    return _history.grown_dimension(spec, dim, growth, _history.first_failure(growth))
+
+
+def d_item_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The item dimension grown day by day, with the day each item was inserted."""
+    return _daily_dimension(ITEM, spark, tables_dir)
+
+
+def d_city_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The city dimension grown day by day, with the day each city was inserted."""
+    return _daily_dimension(CITY, spark, tables_dir)
+
+
+def staging_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every staged row with the business days it was in force: one row per key and change day.
+
+    ``valid_from`` is the business day whose files wrote the row (the first
+    business day for snapshot rows), ``valid_to`` the day a later file replaced
+    it (NULL while current).  Staging as of any day D is the rows with
+    valid_from <= D < valid_to.
+    """
+    day_rows, _ = _day_rows(_inputs(spark, tables_dir))
+    return day_rows.select(
+        *_staging.OUTPUT_COLUMNS,
+        F.col("from_day").alias("valid_from"),
+        F.col("to_day").alias("valid_to"),
+    )
 
 
 def retention_incremental_refresh(
