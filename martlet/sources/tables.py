@@ -40,6 +40,35 @@ STAGING_COLUMNS = [
 ]
 
 
+# Declared schemas of the input tables.  Reading with them skips Parquet
+# footer inference on every job; a file whose types differ fails loudly.
+SCHEMAS = {
+    ORDER_LOG_INC: (
+        "batch_date date, file_name string, line_no bigint, id bigint, uniq_id string, "
+        "date_time timestamp_ntz, city_id bigint, city_name string, customer_id bigint, "
+        "first_name string, last_name string, item_id bigint, item_name string, "
+        "quantity string, payment_amount string, status string"
+    ),
+    ORDER_LOG_INC_V1: (
+        "batch_date date, file_name string, line_no bigint, id bigint, uniq_id string, "
+        "date_time timestamp_ntz, city_id bigint, city_name string, customer_id bigint, "
+        "first_name string, last_name string, item_id bigint, item_name string, "
+        "quantity string, payment_amount string"
+    ),
+    USER_ORDER_LOG: (
+        "uniq_id string, date_time timestamp_ntz, city_id bigint, city_name string, "
+        "customer_id bigint, first_name string, last_name string, item_id bigint, "
+        "item_name string, quantity bigint, payment_amount decimal(10,2), status string"
+    ),
+    INCREMENT_FILES: (
+        "file_name string, batch_date date, layout string, landed_at timestamp_ntz, increment_id string"
+    ),
+    D_CITY: "id bigint, city_id bigint, city_name string",
+    D_CUSTOMER: "id bigint, customer_id bigint, first_name string, last_name string, city_id bigint",
+    D_ITEM: "id bigint, item_id bigint, item_name string",
+}
+
+
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
@@ -55,14 +84,17 @@ class MartInputs:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "MartInputs":
-        r = spark.read
         return cls(
-            order_log_inc=r.parquet(table_path(folder, ORDER_LOG_INC)),
-            order_log_inc_v1=r.parquet(table_path(folder, ORDER_LOG_INC_V1)),
-            user_order_log=r.parquet(table_path(folder, USER_ORDER_LOG)),
-            increment_files=r.parquet(table_path(folder, INCREMENT_FILES)),
+            order_log_inc=read_table(spark, folder, ORDER_LOG_INC),
+            order_log_inc_v1=read_table(spark, folder, ORDER_LOG_INC_V1),
+            user_order_log=read_table(spark, folder, USER_ORDER_LOG),
+            increment_files=read_table(spark, folder, INCREMENT_FILES),
         )
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    """One input table, read with its declared schema when it has one."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(folder, name))
