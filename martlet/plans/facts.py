@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.dates import CALENDAR_END, CALENDAR_START, date_key, in_calendar
 from martlet.functions.values import signed_amount
-from martlet.operators.keys import assign_ids
+from martlet.operators.keys import assign_sparse_ids
 
 FACT_COLUMNS = [
     "id",
@@ -55,8 +55,12 @@ def signed_facts(staging: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def sales_facts(staging: DataFrame, id_start: int = 0) -> DataFrame:
-    """The fact table: signed facts with dense surrogate ids after ``id_start``."""
-    return assign_ids(signed_facts(staging), ["uniq_id"], id_start).select(*FACT_COLUMNS)
+    """The fact table: signed facts with unique surrogate ids after ``id_start``.
+
+    Facts are rebuilt whole on every load, so their ids need only be unique
+    and positive; they are assigned in one pass (see ``assign_sparse_ids``).
+    """
+    return assign_sparse_ids(signed_facts(staging), ["uniq_id"], id_start).select(*FACT_COLUMNS)
 
 
 def with_fact_dates(facts: DataFrame) -> DataFrame:

@@ -75,3 +75,16 @@ def test_global_top_k(spark):
     got = [(r["rank"], r["item"]) for r in top_k(df, [], [F.col("revenue").desc(), F.col("item")], 20, spread_by=["item"]).orderBy("rank").collect()]
     expected = [(i + 1, r[0]) for i, r in enumerate(sorted(rows, key=lambda r: (-r[1], r[0]))[:20])]
     assert got == expected
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.sets(st.text(max_size=4), max_size=60), st.integers(0, 50), st.integers(1, 5))
+def test_sparse_ids_are_unique_and_stable(spark, keys, start, buckets):
+    from martlet.operators.keys import assign_sparse_ids
+
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    one = {r["k"]: r["id"] for r in assign_sparse_ids(df, ["k"], start, buckets=buckets).collect()}
+    two = {r["k"]: r["id"] for r in assign_sparse_ids(df.repartition(4), ["k"], start, buckets=buckets).collect()}
+    assert one == two
+    assert len(set(one.values())) == len(keys)
+    assert all(v > start for v in one.values())
