@@ -74,3 +74,21 @@ def test_failing_day_stops_before_its_facts_and_resumes(spark, tables):
     versions = {t: store.versions(t) for t in ("staging", "f_sales", "f_customer_retention", "d_customer")}
     run_daily_load(spark, inputs, dims, root)
     assert {t: store.versions(t) for t in versions} == versions
+
+
+def test_loading_in_two_steps_equals_one_step(spark, data_root):
+    import os
+
+    tables = os.path.join(data_root, "sf0.001")
+    inputs = MartInputs.read(spark, tables)
+    dims = {n: read_table(spark, tables, n) for n in ("d_city", "d_customer", "d_item")}
+    one, two = work_dir(spark, "one-step"), work_dir(spark, "two-steps")
+    run_daily_load(spark, inputs, dims, one)
+    run_daily_load(spark, inputs, dims, two, through=day("2024-03-31"))
+    run_daily_load(spark, inputs, dims, two)
+    a, b = TableStore(spark, one), TableStore(spark, two)
+    for table in ("f_customer_retention", "d_city", "d_customer", "d_item", "staging"):
+        assert {tuple(r) for r in a.read(table).collect()} == {tuple(r) for r in b.read(table).collect()}, table
+    facts_a = {tuple(r)[1:] for r in a.read("f_sales").collect()}
+    facts_b = {tuple(r)[1:] for r in b.read("f_sales").collect()}
+    assert facts_a == facts_b
