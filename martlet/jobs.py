@@ -280,7 +280,10 @@ def replay_past_batch(spark: SparkSession, tables_dir: str, day: _dt.date = REPL
 def _day_rows(i: MartInputs) -> tuple[DataFrame, DataFrame]:
     days = _history.business_days(i.increment_files)
     first = days.agg(F.min("batch_date")).first()[0]
-    return _history.day_versions(_staging.file_versions(i), first), days
+    cleaned = _staging.cleaned_rows(_staging.landed_rows(i.order_log_inc, i.order_log_inc_v1))
+    rows = _staging.accepted_rows(cleaned, _staging.file_order(i.increment_files))
+    state = _staging.snapshot_state(i.user_order_log).unionByName(rows.select(*_staging.STATE_COLUMNS))
+    return _history.day_versions(state, first), days
 
 
 def fact_append_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
