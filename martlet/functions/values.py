@@ -3,7 +3,7 @@
 Landed files carry numbers as CSV text (``3``, ``3.0``, ``10.5``, ``1.005``,
 blank).  These expressions turn them into the staging types without ever
 raising, whatever the session's ANSI setting: a value that does not parse
-becomes NULL and a separate flag says so, so a whole file can be rejected
+becomes NULL (and the staging rules flag it), so a whole file can be rejected
 instead of failing a task.
 """
 
@@ -36,36 +36,6 @@ def parsed_number(text: Column) -> Column:
     return text.try_cast(_PARSE_TYPE)
 
 
-def is_bad_number(text: Column) -> Column:
-    """Non-NULL text that is not a number (e.g. ``two`` or ``12,50``)."""
-    return text.isNotNull() & parsed_number(text).isNull()
-
-
-def rounded_amount(text: Column) -> Column:
-    """Amount rounded half away from zero to cents, as decimal(38,2)."""
-    return F.round(parsed_number(text), 2)
-
-
-def amount_out_of_range(text: Column) -> Column:
-    """Amount whose rounded absolute value does not fit numeric(10,2)."""
-    return F.coalesce(F.abs(rounded_amount(text)) >= F.lit(AMOUNT_LIMIT), F.lit(False))
-
-
-def staged_amount(text: Column) -> Column:
-    """Amount as staged: decimal(10,2), NULL when missing, bad or out of range."""
-    r = rounded_amount(text)
-    return F.when(F.abs(r) < F.lit(AMOUNT_LIMIT), r).cast("decimal(10,2)")
-
-
-def staged_quantity(text: Column) -> Column:
-    """Quantity as staged: its number rounded half away from zero, as bigint."""
-    return F.round(parsed_number(text), 0).try_cast("bigint")
-
-
-def is_bad_quantity(text: Column) -> Column:
-    return text.isNotNull() & staged_quantity(text).isNull()
-
-
 def signed_amount(amount: Column, status: Column) -> Column:
     """Fact amount: negated when the status is exactly ``refunded``.
 

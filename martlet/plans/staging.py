@@ -33,8 +33,6 @@ from martlet.functions.values import (
 from martlet.operators.merge import latest_per_key
 from martlet.sources.tables import STAGING_COLUMNS, MartInputs
 
-# Order in which files apply.
-FILE_ORDER = ["batch_date", "landed_at", "file_name"]
 # Columns kept with every stored staging row so a later upsert can tell whether
 # an incoming row is newer than the stored one.
 PROVENANCE = ["batch_date", "landed_at", "file_name", "line_no"]
