@@ -22,13 +22,13 @@ def names() -> list[str]:
     return sorted(p.stem for p in _DIR.glob("*.sql"))
 
 
-def reference_sql(name: str, **params: str) -> str:
+def statement(name: str, **params: str) -> str:
     """SQL text of ``name`` with parameters filled and embedded statements expanded."""
     text = (_DIR / f"{name}.sql").read_text()
     text = _PARAM.sub(lambda m: params.get(m.group(1), m.group(2)), text)
 
     def embed(m: re.Match) -> str:
         args = {k: v.strip() for k, v in _ARG.findall(m.group(2).strip())}
-        return "(\n" + reference_sql(m.group(1), **args) + "\n)"
+        return "(\n" + statement(m.group(1), **args) + "\n)"
 
     return _EMBED.sub(embed, text)
