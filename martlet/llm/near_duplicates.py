@@ -142,7 +142,7 @@ def near_duplicate_groups(
     block = F.pmod(F.xxhash64("set_hash"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     seats = (
-        placed.join(stored(buckets, "shared-buckets"), "bucket")
+        placed.join(stored(buckets, "shared-buckets").hint("merge"), "bucket")
         .select("bucket", "set_hash", block.alias("block"), other.alias("other"))
         .select("set_hash", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("tile"))
     )
@@ -150,7 +150,7 @@ def near_duplicate_groups(
     seated = stored(seats.groupBy("set_hash").agg(F.collect_set("tile").alias("tiles")).join(sources, "set_hash"), "seats")
     wanted = seated.select(F.col("doc_id").alias("id"), F.col("body_hash").alias("hash"), "set_hash", "tiles")
     gathered = (
-        texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("body_hash") == F.col("hash")))
+        texts.join(wanted.hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("body_hash") == F.col("hash")))
         .select(F.explode("tiles").alias("tile"), "set_hash", "body")
         .repartition("tile")
         .sortWithinPartitions("tile")
@@ -191,7 +191,7 @@ def without_near_duplicates(
         F.col("doc_id").alias(doc), F.col("body_hash").alias(text_hash)
     )
     same = F.xxhash64(text_or_empty(text_col)) == F.col(text_hash)
-    return docs.join(stored(gone.distinct(), "near-duplicates"), F.col(f"`{id_col}`").eqNullSafe(F.col(doc)) & same, "left_anti")
+    return docs.join(stored(gone.distinct(), "near-duplicates").hint("merge"), F.col(f"`{id_col}`").eqNullSafe(F.col(doc)) & same, "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate once to the shared checkpoint folder and read it back.
 
     A lost executor then costs a re-read, and later joins see a table without
-    a fixed partitioning, so adaptive execution can split their hot keys.
+    a fixed partitioning, so adaptive execution can split their hot keys.  Where
+    such a table meets whole texts, it carries a merge hint: its size follows the
+    corpus, so it must never be broadcast.
     """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
