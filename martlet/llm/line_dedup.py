@@ -86,7 +86,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
         windows.filter("chosen").groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("anchor"),
         "repeated-fingerprints",
     )
-    candidates = windows.join(again, "anchor").select("content", "anchor", "doc", "body_hash", "first", "last")
+    candidates = windows.join(again.hint("merge"), "anchor").select("content", "anchor", "doc", "body_hash", "first", "last")
     origins = stored(
         candidates.groupBy("content", "anchor")
         .agg(F.min(F.struct("doc", "body_hash", "last")).alias("origin"), F.count(F.lit(1)).alias("times"))
@@ -96,7 +96,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
     )
     same_text = F.col("doc").eqNullSafe(F.col("origin.doc")) & (F.col("body_hash") == F.col("origin.body_hash"))
     later = (
-        candidates.join(origins, ["content", "anchor"])
+        candidates.join(origins.hint("merge"), ["content", "anchor"])
         .filter(~(same_text & (F.col("last") == F.col("origin.last"))))
         .select(
             "doc",
@@ -138,7 +138,7 @@ def without_repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "d
         lambda line, at: ~F.exists(F.col(runs_col), lambda run: at.between(run["first"], run["last"])),
     )
     same = F.xxhash64(text_or_empty(text_col)) == F.col(text_hash)
-    joined = docs.join(stored(runs, "repeated-runs"), F.col(f"`{id_col}`").eqNullSafe(F.col(doc)) & same, "left")
+    joined = docs.join(stored(runs, "repeated-runs").hint("merge"), F.col(f"`{id_col}`").eqNullSafe(F.col(doc)) & same, "left")
     return joined.withColumn(
         text_col, F.when(F.col(runs_col).isNull(), text).otherwise(F.array_join(kept, ""))
     ).select(*(f"`{c}`" for c in docs.columns))
