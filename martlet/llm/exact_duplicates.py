@@ -39,7 +39,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "hash-groups",
     )
 
-    members = hashed.select("doc_id", "digest", "body").join(groups.select("digest", "lead"), "digest")
+    lead = groups.select("digest", "lead").hint("merge")
+    members = stored(hashed.select("doc_id", "digest", "body").join(lead, "digest"), "texts-with-copies")
     leads = (
         members.filter(F.col("doc_id").eqNullSafe(F.col("lead")))
         .groupBy("digest")
