@@ -7,8 +7,8 @@ the dimension's column widths, otherwise the load fails and writes nothing.
 
 The work is an anti join of staging against the dimension's keys (a shuffle
 join that adaptive execution turns into a broadcast when the dimension is
-small), one grouped aggregate per (key, spelling) and one per key.  Only the
-offending keys, capped for the error message, ever reach the driver.
+small), one grouped aggregate per (key, spelling) and one per key.  All failing
+keys are stored; the error names that table and shows the first of them.
 """
 
 from __future__ import annotations
@@ -20,7 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.operators.keys import assign_ids, max_id
-from martlet.session import reuse
+from martlet.session import reuse, work_dir
+
+# Failing keys that an error message shows; all are stored.
+SHOWN_KEYS = 20
 
 
 @dataclass(frozen=True)
@@ -66,12 +69,27 @@ DIMENSIONS = [CITY, CUSTOMER, ITEM]
 
 
 class DimensionLoadError(RuntimeError):
-    """A dimension load met keys it may not insert; nothing was written."""
+    """A dimension load met keys it may not insert; nothing was written.
+
+    ``failing`` holds all of them (``dimension, key_value, spellings, too_long``);
+    ``keys`` shows the first ones.
+    """
+
+    def __init__(self, what: str, failing: DataFrame, path: str):
+        self.failing, self.path, self.count = failing, path, failing.count()
+        self.keys = [r["key_value"] for r in failing.orderBy("dimension", "key_value").limit(SHOWN_KEYS).collect()]
+        super().__init__(
+            f"{what}: {self.count} new keys with several spellings or over-wide names, stored in {path}; first: {self.keys}"
+        )
+
 
-    def __init__(self, dimension: str, keys: list):
-        self.dimension = dimension
-        self.keys = keys
-        super().__init__(f"{dimension}: new keys with several spellings or over-wide names: {keys}")
+def fail_on(what: str, failing: DataFrame) -> None:
+    """Store the failing keys and raise if there are any."""
+    if failing.isEmpty():
+        return
+    path = work_dir(failing.sparkSession, "failing-keys")
+    failing.write.parquet(path)
+    raise DimensionLoadError(what, failing.sparkSession.read.parquet(path), path)
 
 
 def unseen_spellings(spec: DimensionSpec, dim: DataFrame, staging: DataFrame) -> DataFrame:
@@ -100,13 +118,9 @@ def conflicting_keys(spec: DimensionSpec, spellings: DataFrame) -> DataFrame:
     )
 
 
-def load_dimension(
-    spec: DimensionSpec, dim: DataFrame, staging: DataFrame, report_limit: int = 20
-) -> DataFrame:
+def load_dimension(spec: DimensionSpec, dim: DataFrame, staging: DataFrame) -> DataFrame:
     """The dimension after inserting unseen keys; raises on conflicting keys."""
     spellings = reuse(unseen_spellings(spec, dim, staging))
-    bad = conflicting_keys(spec, spellings).limit(report_limit).collect()
-    if bad:
-        raise DimensionLoadError(spec.name, [r["key_value"] for r in bad])
+    fail_on(spec.name, conflicting_keys(spec, spellings))
     new = assign_ids(spellings, [spec.key], max_id(dim))
     return dim.select(*spec.columns).unionByName(new.select(*spec.columns))

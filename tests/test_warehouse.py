@@ -49,7 +49,7 @@ def test_failing_day_stops_before_its_facts_and_resumes(spark, tables):
         run_daily_load(spark, inputs, dims, root)
     assert [r[0] for r in store.read("load_progress").collect()] == [day("2024-05-02")]
     assert {r["uniq_id"] for r in store.read("f_sales").collect()} == {"a1"}
-    assert {r["uniq_id"] for r in store.read("staging").collect()} == {"a1", "a2", "a3"}
+    assert {r["uniq_id"] for r in store.read("staging").collect()} == {"a1"}
     assert {r["customer_id"] for r in store.read("d_customer").collect()} == {10}
 
     with pytest.raises(DimensionLoadError):
@@ -76,6 +76,31 @@ def test_failing_day_stops_before_its_facts_and_resumes(spark, tables):
     assert {t: store.versions(t) for t in versions} == versions
 
 
+def test_corrected_and_late_files_are_applied(spark, tables):
+    """The failed day's file comes again without its wrong line, then a refund arrives late for day 1."""
+    dims = {n: read_table(spark, tables, n) for n in ("d_city", "d_customer", "d_item")}
+    root = work_dir(spark, "corrected")
+    store = TableStore(spark, root)
+    with pytest.raises(DimensionLoadError) as error:
+        run_daily_load(spark, MartInputs.read(spark, tables), dims, root)
+    assert error.value.count == 1 and error.value.keys == [20]
+
+    days = {"d1.csv": ("2024-05-02", DAY_1), "d2.csv": ("2024-05-03", DAY_2.strip().splitlines()[0]), "d3.csv": ("2024-05-04", DAY_3)}
+    files = [(n, day(d), "v2", ts(f"{d} 23:00:00"), n) for n, (d, _) in days.items()]
+    files[0] = ("d1.csv", day("2024-05-02"), "v2", ts("2024-05-03 01:00:00"), "i1")
+    lines = [x for n, (d, text) in days.items() for x in csv_lines(d, n, text, True)]
+    run_daily_load(spark, MartInputs.read(spark, write_tables(spark, current=lines, manifest=files)), dims, root)
+    assert {r["uniq_id"] for r in store.read("staging").collect()} == {"a1", "a2", "a4"}
+
+    late = "1,a1,2024-05-01 10:00:00,1,Alton,10,Ada,Reed,100,Tea,1,10.00,refunded"
+    lines += csv_lines("2024-05-02", "d1_r2.csv", late, True)
+    files += [("d1_r2.csv", day("2024-05-02"), "v2", ts("2024-05-06 01:00:00"), "i4")]
+    run_daily_load(spark, MartInputs.read(spark, write_tables(spark, current=lines, manifest=files)), dims, root)
+    amounts = {r["uniq_id"]: float(r["payment_amount"]) for r in store.read("f_sales").collect()}
+    assert amounts == {"a1": -10.0, "a2": 5.0, "a4": 7.0}
+    assert store.read("load_progress").count() == 3 and store.read("loaded_files").count() == 4
+
+
 def test_loading_in_two_steps_equals_one_step(spark, data_root):
     import os
 
