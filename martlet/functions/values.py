@@ -32,8 +32,15 @@ def empty_as_null(c: Column) -> Column:
 
 
 def parsed_number(text: Column) -> Column:
-    """Exact decimal value of a numeric text, NULL if it is not a number."""
-    return text.try_cast(_PARSE_TYPE)
+    """Exact decimal value of a numeric text, NULL if it is not a number.
+
+    A number too large for the type becomes the largest whole power of ten that
+    fits, with its sign, so that range checks still see it.
+    """
+    rough = text.try_cast("double")
+    beyond = text.rlike("[0-9]") & (F.abs(rough) >= F.lit(10.0**19))
+    largest = F.when(rough < 0, F.lit("-1e19")).otherwise(F.lit("1e19")).cast(_PARSE_TYPE)
+    return F.coalesce(text.try_cast(_PARSE_TYPE), F.when(beyond, largest))
 
 
 def signed_amount(amount: Column, status: Column) -> Column:

@@ -4,7 +4,7 @@
 ``quantity`` is never negated.  ``date_id`` is the yyyymmdd key of the event's
 calendar day.  The calendar is a contiguous range of days, so resolving the
 date key needs no join: a date outside the range fails the load (with
-``raise_error`` inside the projection, so the failure happens in the tasks
+``raise_error`` inside a filter, so the failure happens in the tasks
 that produce the fact rows and nothing is committed).
 """
 
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from martlet.functions.dates import CALENDAR_END, CALENDAR_START, date_key, in_calendar
 from martlet.functions.values import signed_amount
-from martlet.operators.keys import assign_sparse_ids
 
 FACT_COLUMNS = [
     "id",
@@ -41,10 +40,11 @@ def signed_facts(staging: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     quantity, payment_amount and the ``keep`` columns of ``staging``.
     """
     d = F.to_date(F.col("date_time"))
-    checked = F.when(in_calendar(d), d).otherwise(F.raise_error(F.lit(OUT_OF_CALENDAR)).cast("date"))
-    return staging.select(
+    # A filter, since an unread column would take the check with it.
+    checked = F.when(in_calendar(d), F.lit(True)).otherwise(F.raise_error(F.lit(OUT_OF_CALENDAR)).cast("boolean"))
+    return staging.where(checked).select(
         "uniq_id",
-        checked.alias("fact_date"),
+        d.alias("fact_date"),
         "item_id",
         "customer_id",
         "city_id",
@@ -58,9 +58,10 @@ def sales_facts(staging: DataFrame, id_start: int = 0) -> DataFrame:
     """The fact table: signed facts with unique surrogate ids after ``id_start``.
 
     Facts are rebuilt whole on every load, so their ids need only be unique
-    and positive; they are assigned in one pass (see ``assign_sparse_ids``).
+    and positive; they are numbered where the rows are, without a shuffle.
     """
-    return assign_sparse_ids(signed_facts(staging), ["uniq_id"], id_start).select(*FACT_COLUMNS)
+    fact_id = F.monotonically_increasing_id() + F.lit(id_start + 1)
+    return signed_facts(staging).withColumn("id", fact_id).select(*FACT_COLUMNS)
 
 
 def with_fact_dates(facts: DataFrame) -> DataFrame:

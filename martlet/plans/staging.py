@@ -106,7 +106,7 @@ def rule_checks(names: list[str]) -> list[tuple[Column, str]]:
         (F.coalesce(F.char_length("uniq_id") > UNIQ_ID_WIDTH, F.lit(False)), "uniq_id_too_long"),
         (too_long_name, "name_too_long"),
         (F.coalesce(F.char_length("status") > STATUS_WIDTH, F.lit(False)), "status_too_long"),
-        (F.col("quantity_text").isNotNull() & F.col("quantity_number").isNull(), "bad_quantity"),
+        (F.col("quantity_text").isNotNull() & F.col("quantity_number").try_cast("bigint").isNull(), "bad_quantity"),
         (F.col("amount_text").isNotNull() & F.col("amount_cents").isNull(), "bad_amount"),
         (F.coalesce(F.abs("amount_cents") >= F.lit(AMOUNT_LIMIT), F.lit(False)), "amount_out_of_range"),
     ]
@@ -279,3 +279,17 @@ def file_versions(inputs: MartInputs) -> DataFrame:
     )
     versions = snapshot_state(inputs.user_order_log).unionByName(per_file.select(*STATE_COLUMNS))
     return versions.withColumn("version_order", F.struct(*[o.alias(f"o{i}") for i, o in enumerate(state_order())]))
+
+
+def increment_of_day(inputs: MartInputs, day: _dt.date | None = None) -> DataFrame:
+    """The rows that one business day's accepted files bring: per file and key, its lowest line.
+
+    ``day`` defaults to the latest listed one.  Nothing is merged between files.
+    """
+    day = day or inputs.increment_files.agg(F.max("batch_date")).first()[0]
+    files = file_order(inputs.increment_files).where(F.col("batch_date") == F.lit(day))
+    cleaned = cleaned_rows(landed_rows(inputs.order_log_inc, inputs.order_log_inc_v1))
+    rows = accepted_rows(cleaned, files)
+    values = ["line_no", *(c for c in OUTPUT_COLUMNS if c != "uniq_id")]
+    kept = latest_per_key(rows, ["file_name", "uniq_id"], [-F.col("line_no")], values)
+    return kept.select("file_name", "line_no", *OUTPUT_COLUMNS)

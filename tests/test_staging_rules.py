@@ -138,3 +138,17 @@ def test_event_outside_calendar_fails_facts(spark):
     assert jobs.out_of_calendar_events(spark, folder).count() == 1
     with pytest.raises(Exception, match="outside the calendar"):
         jobs.sales_facts(spark, folder).collect()
+
+
+def test_numbers_beyond_every_type_reject_the_file(spark):
+    """Made-up values: an amount of 1e21 is out of range, a quantity beyond bigint is no quantity."""
+    lines = csv_lines(
+        "2024-05-02",
+        "big.csv",
+        "1,b1,2024-05-01 10:00:00,1,Alton,10,Ada,Reed,100,Tea,1,1000000000000000000000,shipped\n"
+        "2,b2,2024-05-01 10:00:00,1,Alton,10,Ada,Reed,100,Tea,10000000000000000000,1.00,shipped",
+        True,
+    )
+    tables = write_tables(spark, current=lines)
+    broken = {(r["line_no"], r["rule"]) for r in jobs.increment_rule_violations(spark, tables).collect()}
+    assert broken == {(1, "amount_out_of_range"), (2, "bad_quantity")}
