@@ -358,6 +358,31 @@ def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _warehouse.run_daily_load(spark, _inputs(spark, tables_dir), _dims(spark, tables_dir), root)
 
 
+def daily_run_failure_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored tables after each run of a load that fails on some days until their files are corrected."""
+    root = work_dir(spark, "failure_resume")
+    resent = read_table(spark, tables_dir, "order_log_2025")
+    return _warehouse.load_with_corrections(
+        spark, _inputs(spark, tables_dir), resent, _dims(spark, tables_dir), root
+    )
+
+
+def increment_of_day(spark: SparkSession, tables_dir: str, day: _dt.date | None = None) -> DataFrame:
+    """One business day's increment, cleaned and typed as the load takes it; by default of the latest day."""
+    return _staging.increment_of_day(_inputs(spark, tables_dir), day)
+
+
+def extend_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A stored calendar of the snapshot's days, extended to the mart's whole range."""
+    dates = _inputs(spark, tables_dir).user_order_log.agg(
+        F.to_date(F.min("date_time")).alias("first"), F.to_date(F.max("date_time")).alias("last")
+    ).first()
+    store = TableStore(spark, work_dir(spark, "calendar"))
+    if dates["first"] is not None:
+        store.write("d_calendar", _calendar.calendar_dimension(spark, dates["first"], dates["last"]))
+    return _calendar.extended_calendar(store)
+
+
 # ------------------------------------------------------------------- landing
 
 def land_increment_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -435,13 +460,17 @@ def stream_retention_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_event_day_counts_with_watermark(spark: SparkSession, tables_dir: str, lateness: str = "1 day") -> DataFrame:
-    """Rows per event day from the landed-file stream, each day closed by the watermark."""
+    """Rows per event day from the landed-file stream, each day closed by the watermark.
+
+    All files that wait are one micro-batch: split up, the first ones would move
+    the watermark past rows of files not read yet.
+    """
     i = _inputs(spark, tables_dir)
     root = work_dir(spark, "stream_event_days")
     landing = f"{root}/landing"
     _landing.land_files(i.order_log_inc, "v2", landing)
     _landing.land_files(i.order_log_inc_v1, "v1", landing)
-    counts = _watermark.event_day_counts(_ingest.landed_stream(spark, landing, STREAM_FILES_PER_TRIGGER), lateness)
+    counts = _watermark.event_day_counts(_ingest.landed_stream(spark, landing, None), lateness)
     query = (
         counts.writeStream.outputMode("append")
         .format("parquet")
@@ -478,4 +507,4 @@ def approx_top_items_by_quantity(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_retention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The retention report with estimated customer counts and exact sums."""
-    return _retention.approx_retention_report(_signed_facts(spark, tables_dir))
+    return _retention.retention_report(_signed_facts(spark, tables_dir))

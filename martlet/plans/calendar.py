@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions.dates import CALENDAR_END, CALENDAR_START, calendar_columns
+from martlet.sources.store import TableStore
 
 
 def calendar_dimension(
@@ -24,6 +25,21 @@ def calendar_dimension(
     return spark.range(0, days).select(*calendar_columns(d))
 
 
+def extended_calendar(store: TableStore) -> DataFrame:
+    """The stored calendar with every day of the mart's range; ``added`` marks the new ones.
+
+    Stored rows stay as they are.  Without a missing day nothing is written.
+    """
+    spark, stored = store.spark, store.read("d_calendar")
+    every = calendar_dimension(spark)
+    missing = every if stored is None else insert_missing_days(stored, every)
+    new = missing.withColumn("added", F.lit(True))
+    if stored is None:
+        return store.write("d_calendar", new)
+    before = stored if "added" in stored.columns else stored.withColumn("added", F.lit(False))
+    return before if missing.isEmpty() else store.write("d_calendar", before.unionByName(new))
+
+
 def insert_missing_days(existing: DataFrame, generated: DataFrame) -> DataFrame:
     """Calendar rows whose date_id the stored calendar lacks (insert if absent)."""
     return generated.join(existing.select("date_id"), "date_id", "left_anti")
