@@ -192,8 +192,8 @@ def fit_candidates(
     """Train on texts with their true spans.
 
     Words that stand before several candidates become context features.  A
-    quarter of the texts is left out of the fit and sets the thresholds: the
-    lowest with which a kind reaches ``precision``.
+    quarter of the texts is left out of the fit and sets the thresholds: as low as
+    ``precision`` allows for the kind, halfway to the next candidate.
     """
     found = [(i, c) for i, text in enumerate(texts) for c in dict.fromkeys(candidate_spans(text))]
     before = Counter(w for i, (_, start, _) in found for w in set(context_words(texts[i], start)))
@@ -216,7 +216,8 @@ def fit_candidates(
         order = np.flatnonzero(mine)[np.argsort(-scores[mine], kind="stable")]
         right = np.cumsum(truth[order]) / np.arange(1, len(order) + 1)
         if len(good := np.flatnonzero(right >= precision)):
-            model.thresholds[kind] = max(0.5, float(scores[order[good[-1]]]))
+            ranked = [*scores[order], 0.0]
+            model.thresholds[kind] = max(0.5, float(ranked[good[-1]] + ranked[good[-1] + 1]) / 2)
     return model
 
 
