@@ -204,7 +204,7 @@ def test_candidates_need_their_context(spark, odd):
     texts, truths = [], []
     for i in range(400):
         number = f"{draw.randint(100, 999)}-{draw.randint(10, 99)}-{draw.randint(1000, 9999)}"
-        before = "her insurance number " if i % 2 else "the spare part "
+        before = f"{draw.choice(['her', 'his', 'the'])} {'insurance number' if i % 2 else 'spare part'} "
         texts.append(f"{before}{number} is here")
         truths.append({("national_id", len(before), len(before) + 11)} if i % 2 else set())
     model = fit_candidates(texts, truths)
