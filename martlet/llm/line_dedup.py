@@ -24,9 +24,10 @@ def line_windows(texts: DataFrame, min_words: int) -> DataFrame:
     number), ``n`` (lines in the run, white-space lines left out), ``first`` (its
     first line), ``content`` (hash of the run), ``anchor`` (its smallest line
     hash) and ``chosen`` (whether the anchor line is another one than for the
-    line before).  Lines before the first full window have none.
+    line before).  Lines before the first full window have none.  Lines are equal
+    when they are after trimming; words are counted by the spaces between them.
     """
-    line = F.trim(F.regexp_replace("line", r"\s+", " "))
+    line = F.btrim("line", F.lit(" \t\n\r\f\x0b"))
     lines = (
         texts.select("doc", "body_hash", F.posexplode(lines_of(F.col("body"))).alias("at", "line"))
         .select("doc", "body_hash", "at", line.alias("line"))
@@ -86,7 +87,10 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
         windows.filter("chosen").groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("anchor"),
         "repeated-fingerprints",
     )
-    candidates = windows.join(again.hint("merge"), "anchor").select("content", "anchor", "doc", "body_hash", "first", "last")
+    candidates = stored(
+        windows.join(again.hint("merge"), "anchor").select("content", "anchor", "doc", "body_hash", "first", "last"),
+        "candidate-windows",
+    )
     origins = stored(
         candidates.groupBy("content", "anchor")
         .agg(F.min(F.struct("doc", "body_hash", "last")).alias("origin"), F.count(F.lit(1)).alias("times"))
