@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,47 +38,56 @@ def chunks_of(text: str) -> set[str]:
     return set(text.lower().split())
 
 
-def feature_sets(texts: Iterable[str]) -> list[set[str]]:
-    """Features of each distinct text; copies would pass for independent examples."""
-    known: dict[str, list[str]] = {}
-    sets = []
-    for text in dict.fromkeys(texts):
-        found = set()
-        for chunk in chunks_of(text):
-            if chunk not in known:
-                known[chunk] = [f for word in WORD.findall(chunk) for f in word_features(word)]
-            found.update(known[chunk])
-        sets.append(found)
-    return sets
-
-
-def telling_features(toxic: Counter[str], n_toxic: int, other: Counter[str], n_other: int) -> dict[str, int]:
-    """Features that are clearly more frequent in toxic examples than in text at large, numbered."""
-    telling: dict[str, int] = {}
-    for f in sorted(f for f, n in toxic.items() if n >= LEAST_EXAMPLES):
-        share, usual = toxic[f] / n_toxic, (other[f] + 1) / (n_other + 2)
-        error = math.sqrt(usual * (1 - usual) * (1 / n_toxic + 1 / (n_other + 2)))
-        if share - usual >= LEAST_EXCESS * error and share >= 2 * usual:
-            telling[f] = len(telling)
-    return telling
-
-
-def counts_by_fold(sets: Sequence[set[str]], folds: int, among: set[str] | None = None) -> list[Counter[str]]:
-    """How many sets of each fold hold a feature, of those ``among`` if given."""
-    counts: list[Counter[str]] = [Counter() for _ in range(folds)]
-    for i, found in enumerate(sets):
-        counts[i % folds].update(found if among is None else found & among)
+def features_of(text: str) -> set[str]:
+    return {f for chunk in chunks_of(text) for word in WORD.findall(chunk) for f in word_features(word)}
+
+
+class KnownFeatures(dict):
+    """Finds numbered features in texts; maps each chunk of text to the numbers in it."""
+
+    def __init__(self, names: Iterable[str]):
+        self.number = {f: i for i, f in enumerate(names)}
+
+    def __missing__(self, chunk: str) -> tuple[int, ...]:
+        if len(self) >= REMEMBERED_CHUNKS:
+            self.clear()
+        number = self.number
+        words = WORD.findall(chunk)
+        self[chunk] = known = tuple(number[f] for w in words for f in word_features(w) if f in number)
+        return known
+
+    def of(self, text: str) -> np.ndarray:
+        """The distinct features of a whole text, ascending."""
+        found = {i for known in map(self.__getitem__, chunks_of(text)) if known for i in known}
+        return np.array(sorted(found), dtype=np.int32)
+
+
+def telling_features(toxic: np.ndarray, n_toxic: int, other: np.ndarray, n_other: int) -> np.ndarray:
+    """Numbers of the features that are clearly more frequent in toxic examples than in text at large."""
+    share, usual = toxic / n_toxic, (other + 1) / (n_other + 2)
+    error = np.sqrt(usual * (1 - usual) * (1 / n_toxic + 1 / (n_other + 2)))
+    telling = (toxic >= LEAST_EXAMPLES) & (share - usual >= LEAST_EXCESS * error) & (share >= 2 * usual)
+    return np.flatnonzero(telling)
+
+
+def counts_by_fold(found: Sequence[np.ndarray], folds: int, width: int) -> np.ndarray:
+    """How many texts of each fold have each feature."""
+    counts = np.zeros((folds, width), dtype=np.int64)
+    for i, features in enumerate(found):
+        counts[i % folds, features] += 1
     return counts
 
 
 class Incidence:
-    """Which documents have which features, for products with weights in numpy alone."""
+    """Which texts have which features, for products with weights in numpy alone."""
 
-    def __init__(self, documents: Sequence[Iterable[int]], width: int):
-        found = [sorted(d) for d in documents]
-        self.rows = np.repeat(np.arange(len(found)), [len(d) for d in found])
-        self.columns = np.array([f for d in found for f in d], dtype=np.int64)
-        self.height, self.width = len(found), width
+    def __init__(self, found: Sequence[np.ndarray], chosen: np.ndarray, width: int):
+        place = np.full(width, -1)
+        place[chosen] = np.arange(len(chosen))
+        columns = place[np.concatenate(found)]
+        rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
+        self.rows, self.columns = rows[columns >= 0], columns[columns >= 0]
+        self.height, self.width = len(found), len(chosen)
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, weights[self.columns], self.height)
@@ -135,58 +143,42 @@ def bias_for(prior: float, scores: np.ndarray) -> float:
 class ToxicityModel:
     """Several classifiers, each with the features that its own examples tell; scores are their mean."""
 
-    weights: dict[str, np.ndarray]
+    names: list[str]
+    weights: np.ndarray
     bias: np.ndarray
 
-    def scorer(self) -> ToxicityScorer:
-        return ToxicityScorer(self)
-
-
-class ToxicityScorer(dict):
-    """Scores whole texts; maps each chunk of text to the known features in it."""
-
-    def __init__(self, model: ToxicityModel):
-        self.model = model
-
-    def __missing__(self, chunk: str) -> tuple[str, ...]:
-        if len(self) >= REMEMBERED_CHUNKS:
-            self.clear()
-        words = WORD.findall(chunk)
-        self[chunk] = known = tuple(f for w in words for f in word_features(w) if f in self.model.weights)
-        return known
-
-    def score(self, text: str) -> float:
-        found = {f for known in map(self.__getitem__, chunks_of(text)) if known for f in known}
-        total = self.model.bias + sum(self.model.weights[f] for f in sorted(found))
-        return float(sigmoid(total).mean())
+    def scorer(self) -> Callable[[str], float]:
+        """A function that scores whole texts and remembers the chunks it has seen."""
+        known = KnownFeatures(self.names)
+        return lambda text: float(sigmoid(self.bias + self.weights[known.of(text)].sum(axis=0)).mean())
 
 
 def fit_toxicity(toxic: Sequence[str], unlabelled: Sequence[str], prior: float, folds: int = 5) -> ToxicityModel:
     """Train one classifier without each fold of the examples.
 
     A feature that only a few examples share by chance is missing from some of
-    them, so the mean trusts it less.  Without toxic examples every text scores
+    them, so the mean trusts it less.  Copies of a text count once, since they
+    would pass for independent examples.  Without toxic examples every text scores
     the prior.
     """
     prior = min(max(prior, 1e-4), 0.9)
-    here, there = feature_sets(toxic), feature_sets(unlabelled)
-    in_toxic = counts_by_fold(here, folds)
-    all_toxic = sum(in_toxic, Counter())
-    in_rest = counts_by_fold(there, folds, {f for f, n in all_toxic.items() if n >= LEAST_EXAMPLES})
-    all_rest = sum(in_rest, Counter())
-    weights: dict[str, np.ndarray] = {}
-    bias = np.full(folds, np.log(prior / (1 - prior)))
+    toxic, unlabelled = list(dict.fromkeys(toxic)), list(dict.fromkeys(unlabelled))
+    frequent = Counter(f for text in toxic for f in features_of(text))
+    names = sorted(f for f, n in frequent.items() if n >= LEAST_EXAMPLES)
+    known = KnownFeatures(names)
+    here, there = [known.of(t) for t in toxic], [known.of(t) for t in unlabelled]
+    in_toxic, in_rest = counts_by_fold(here, folds, len(names)), counts_by_fold(there, folds, len(names))
+    weights, bias = np.zeros((len(names), folds)), np.full(folds, np.log(prior / (1 - prior)))
     for fold in range(folds):
         p = [d for i, d in enumerate(here) if i % folds != fold]
         u = [d for i, d in enumerate(there) if i % folds != fold]
         if not p or not u:
             continue
-        number = telling_features(all_toxic - in_toxic[fold], len(p), all_rest - in_rest[fold], len(u))
-        rows = [Incidence([[number[f] for f in number.keys() & d] for d in part], len(number)) for part in (p, u)]
-        fitted, bias[fold] = fit_nonnegative_pu(*rows, prior)
-        for f, i in number.items():
-            weights.setdefault(f, np.zeros(folds))[fold] = fitted[i]
-    return ToxicityModel(weights, bias)
+        chosen = telling_features(in_toxic.sum(0) - in_toxic[fold], len(p), in_rest.sum(0) - in_rest[fold], len(u))
+        rows = [Incidence(part, chosen, len(names)) for part in (p, u)]
+        weights[chosen, fold], bias[fold] = fit_nonnegative_pu(*rows, prior)
+    used = np.flatnonzero(weights.any(axis=1))
+    return ToxicityModel([names[i] for i in used], weights[used], bias)
 
 
 def toxicity_model(
@@ -225,7 +217,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer = shared.value.scorer()
         for texts in batches:
-            yield texts.map(scorer.score)
+            yield texts.map(scorer)
 
     return docs.withColumn(score_col, score(text_or_empty(text_col)))
 

@@ -169,7 +169,7 @@ def test_toxicity_learns_stems_from_positive_and_unlabelled_text(spark, odd):
     scores = {r["doc_id"]: r["toxicity"] for r in with_toxicity(documents(spark, fresh), model).collect()}
     right = sum((scores[i] >= 0.3) == (i % 2 == 0) for i in scores)
     assert right >= 195 and without_toxic(odd, model).count() == odd.count()
-    assert fit_toxicity([], ["text"], 0.0).scorer().score("") < 0.01
+    assert fit_toxicity([], ["text"], 0.0).scorer()("") < 0.01
 
 
 PAGE = '<html><head><title>t</title></head><body><nav><a href="/">Home</a></nav><div class="x"><h1>{0}</h1><p>{1} <b>bold</b>&amp; more.<br>Next<p>{0} again.</div><footer>Made by us</footer>'
