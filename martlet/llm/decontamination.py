@@ -247,16 +247,15 @@ def decontaminated(
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([remove_spans(t, [(s["start"], s["end"]) for s in r]) for t, r in zip(texts, spans)], dtype=object)
+        cleaned = [remove_spans(t, [(s["start"], s["end"]) for s in r]) if len(r) else t for t, r in zip(texts, spans)]
+        return pd.Series(cleaned, dtype=object)
 
-    hit = F.col(column)
-    clean = found.filter(hit.n_hit == 0).drop(column)
-    mended = (
-        found.filter((hit.n_hit > 0) & (hit.n_hit <= max_coverage * hit.n_words))
-        .withColumn(text_col, cut(F.col(f"`{text_col}`").cast("string"), hit.spans))
+    hit, text = F.col(column), F.col(f"`{text_col}`")
+    return (
+        found.filter(hit.n_hit <= max_coverage * hit.n_words)
+        .withColumn(text_col, F.when(hit.n_hit > 0, cut(text_or_empty(text_col), hit.spans)).otherwise(text))
         .drop(column)
     )
-    return clean.unionByName(mended)
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
