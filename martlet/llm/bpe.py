@@ -29,7 +29,7 @@ LOWER_CASE = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
 GONE = -1
 
 # Distinct words whose pieces a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 
 def byte_letters() -> dict[int, str]:

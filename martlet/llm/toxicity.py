@@ -25,7 +25,7 @@ STEMS = range(3, 8)
 LEAST_EXAMPLES, LEAST_EXCESS = 4, 5.0
 
 # Chunks of text whose features a Python worker remembers before it starts anew.
-REMEMBERED_CHUNKS = 500_000
+REMEMBERED_CHUNKS = 200_000
 
 
 def word_features(word: str) -> list[str]:
