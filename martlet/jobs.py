@@ -23,7 +23,7 @@ from martlet.plans import sketches as _sketches
 from martlet.plans import revenue as _revenue
 from martlet.plans import staging as _staging
 from martlet.plans import warehouse as _warehouse
-from martlet.session import reuse, work_dir
+from martlet.session import reuse, store_root, work_dir
 from martlet.sources import landing as _landing
 from martlet.sources.store import BatchStore, TableStore
 from martlet.streaming import aggregates as _aggregates
@@ -37,18 +37,36 @@ def _inputs(spark: SparkSession, tables_dir: str) -> MartInputs:
     return MartInputs.read(spark, tables_dir)
 
 
-def stage_increments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staging after applying every landed file, in order, to the snapshot."""
+def mart_store(spark: SparkSession, tables_dir: str) -> TableStore:
+    """Where the load jobs over a folder of input tables keep their results.
+
+    Each of them writes the next version of its table whole, so a rerun over the
+    same inputs changes nothing that a reader sees.
+    """
+    return TableStore(spark, store_root(spark, tables_dir))
+
+
+def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _staging.stage_increments(_inputs(spark, tables_dir))
 
 
+def stage_increments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging after applying every landed file, in order, to the snapshot; stored.
+
+    Rejected files change nothing; they are stored as the quarantine, with the rules they break.
+    """
+    store = mart_store(spark, tables_dir)
+    store.write(_warehouse.QUARANTINE, staging_quarantine(spark, tables_dir))
+    return store.write(_warehouse.STAGING, _staged(spark, tables_dir))
+
+
 def sales_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One signed fact per staging key, with a surrogate id."""
-    return _facts.sales_facts(stage_increments(spark, tables_dir))
+    """One signed fact per staging key, with a surrogate id; stored."""
+    return mart_store(spark, tables_dir).write(_warehouse.FACTS, _facts.sales_facts(_staged(spark, tables_dir)))
 
 
 def _signed_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _facts.signed_facts(stage_increments(spark, tables_dir))
+    return _facts.signed_facts(_staged(spark, tables_dir))
 
 
 def classify_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,11 +77,10 @@ def classify_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The retention report per ISO week date label and item, stored and fully refreshed.
 
-    The report is written as a new version of the stored table (created on
-    the first refresh) under the session's shared folder, and read back.
+    The report is written as the next version of the stored table (created on
+    the first refresh) and read back.
     """
-    store = TableStore(spark, work_dir(spark, "customer_retention"))
-    return _warehouse.refresh_report(store, _signed_facts(spark, tables_dir))
+    return _warehouse.refresh_report(mart_store(spark, tables_dir), _signed_facts(spark, tables_dir))
 
 
 def customer_retention_iso_week(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +96,8 @@ def _dims(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 def _load(spec, spark: SparkSession, tables_dir: str) -> DataFrame:
     dim = read_table(spark, tables_dir, spec.name)
-    return load_dimension(spec, dim, stage_increments(spark, tables_dir))
+    loaded = load_dimension(spec, dim, _staged(spark, tables_dir))
+    return mart_store(spark, tables_dir).write(spec.name, loaded)
 
 
 def load_d_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,12 +130,12 @@ def dimension_key_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dimension_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New staging keys that would make a dimension load fail."""
-    return _quality.dimension_conflicts(_dims(spark, tables_dir), stage_increments(spark, tables_dir))
+    return _quality.dimension_conflicts(_dims(spark, tables_dir), _staged(spark, tables_dir))
 
 
 def dimension_width_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged names too wide for the dimension columns."""
-    return _quality.dimension_width_violations(stage_increments(spark, tables_dir))
+    return _quality.dimension_width_violations(_staged(spark, tables_dir))
 
 
 def staging_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +160,7 @@ def fact_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def out_of_calendar_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged events dated outside the calendar."""
-    return _facts.out_of_calendar(stage_increments(spark, tables_dir))
+    return _facts.out_of_calendar(_staged(spark, tables_dir))
 
 
 def manifest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +185,7 @@ def in_file_key_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def name_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys whose names are spelled several ways in staging."""
-    return _profiles.name_spelling_variants(stage_increments(spark, tables_dir))
+    return _profiles.name_spelling_variants(_staged(spark, tables_dir))
 
 
 def status_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,7 +235,7 @@ def new_entities_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_city_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers ordering from several cities."""
-    return _revenue.customer_city_moves(stage_increments(spark, tables_dir))
+    return _revenue.customer_city_moves(_staged(spark, tables_dir))
 
 
 # ------------------------------------------------------------------- revenue
@@ -292,6 +310,12 @@ def fact_append_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _history.fact_append_replay(day_rows, days)
 
 
+def revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sale month's revenue as known at the end of every month with deliveries, and its change."""
+    day_rows, days = _day_rows(_inputs(spark, tables_dir))
+    return _history.revenue_restatement(day_rows, days)
+
+
 def retention_append_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The retention report over facts re-appended from all of staging every day."""
     day_rows, days = _day_rows(_inputs(spark, tables_dir))

@@ -7,6 +7,7 @@ the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -62,6 +63,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "martlet", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def store_root(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of the tables that jobs over ``tables_dir`` store.
+
+    It follows from the two paths alone, so later calls, and later sessions with
+    the same ``spark.checkpoint.dir``, find the tables again.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(root, "martlet", f"mart-{source}")
+
+
 def reuse(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and let later actions read the stored result.
 

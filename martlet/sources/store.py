@@ -96,22 +96,29 @@ class BatchStore:
                 return path
         return None
 
-    def read(self, name: str, at_most: int | None = None) -> DataFrame | None:
-        """The newest committed version not above ``at_most``."""
-        base = f"{self.root}/{name}"
-        p, fs = self._tables._fs(base)
+    def _committed(self, name: str, at_most: int | None) -> dict[int, str]:
+        """Folders of the committed versions not above ``at_most``, oldest first."""
+        p, fs = self._tables._fs(f"{self.root}/{name}")
         if not fs.exists(p):
-            return None
-        versions = []
-        for status in fs.listStatus(p):
-            m = _VERSION.match(status.getPath().getName())
-            if m and (at_most is None or int(m.group(1)) <= at_most):
-                versions.append(int(m.group(1)))
-        for version in sorted(versions, reverse=True):
-            path = self._committed_attempt(name, version)
-            if path is not None:
-                return self.spark.read.parquet(path)
-        return None
+            return {}
+        found = [_VERSION.match(status.getPath().getName()) for status in fs.listStatus(p)]
+        versions = sorted(int(m.group(1)) for m in found if m)
+        paths = {v: self._committed_attempt(name, v) for v in versions if at_most is None or v <= at_most}
+        return {v: path for v, path in paths.items() if path is not None}
+
+    def newest(self, name: str, at_most: int | None = None) -> int | None:
+        """The newest committed version not above ``at_most``."""
+        return max(self._committed(name, at_most), default=None)
+
+    def read(self, name: str, at_most: int | None = None) -> DataFrame | None:
+        """The table at its newest committed version not above ``at_most``."""
+        paths = list(self._committed(name, at_most).values())
+        return self.spark.read.parquet(paths[-1]) if paths else None
+
+    def read_all(self, name: str, after: int = 0, at_most: int | None = None) -> DataFrame | None:
+        """The rows of all committed versions above ``after`` and not above ``at_most``."""
+        paths = [path for v, path in self._committed(name, at_most).items() if v > after]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def write(self, name: str, version: int, df: DataFrame) -> DataFrame:
         """Commit ``df`` as ``version`` unless that version is already committed."""

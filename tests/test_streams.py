@@ -55,6 +55,23 @@ def test_csv_round_trip_keeps_every_value_and_line_order(spark, tables):
     assert read_landed(spark, root, "v2").count() == 4
 
 
+def test_micro_batches_write_only_what_they_bring(spark):
+    """Two current files and a legacy one over a snapshot of 20 rows, one file of each layout at a time."""
+    snapshot = [(f"s{n}", ts("2024-04-01 10:00:00"), 1, "Alton", 10, "Ada", "Reed", 100, "Tea", 1, None, "shipped") for n in range(20)]
+    legacy = [(day("2024-05-01"), "f0.csv", 1, 1, "k0", *ROWS[3][5:15])]
+    files = [(f"f{n}.csv", day(f"2024-05-0{n + 1}"), "v2" if n else "v1", ts(f"2024-05-0{n + 2} 01:00:00"), f"i{n}") for n in range(3)]
+    folder = write_tables(spark, current=ROWS, legacy=legacy, manifest=files, snapshot=snapshot)
+    expected = {tuple(r) for r in jobs.stage_increments(spark, folder).collect()}
+    for compact_every in (2, 16):
+        stream, landing, checkpoint = jobs._streaming(spark, folder, "small-batches")
+        stream.compact_every = compact_every
+        stream.run(landing, checkpoint, 1)
+        written = [stream.store.read("staging_changes", v).count() for v in (1, 2)]
+        assert sum(written) == 4 and max(written) <= 3
+        assert (stream.store.newest("staging") == 2) == (compact_every == 2)
+        assert {tuple(r) for r in stream.staging().collect()} == expected and len(expected) == 23
+
+
 def test_streamed_aggregates_match_batch(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     exact = {(r[0], r[2]): tuple(r) for r in jobs.customer_retention(spark, tables).collect()}

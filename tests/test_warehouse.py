@@ -6,6 +6,7 @@ ways in one file, which must stop the load before that day's facts.
 
 import pytest
 
+from martlet import jobs
 from martlet.operators.dimension import DimensionLoadError
 from martlet.plans.warehouse import run_daily_load
 from martlet.session import work_dir
@@ -101,6 +102,20 @@ def test_corrected_and_late_files_are_applied(spark, tables):
     assert store.read("load_progress").count() == 3 and store.read("loaded_files").count() == 4
 
 
+def test_load_jobs_store_their_tables(spark, tables):
+    """A later call finds the stored tables again, and a rerun leaves the same rows."""
+    bad = csv_lines("2024-05-05", "d4.csv", DAY_3.replace("7.00", "much"), True)
+    good = csv_lines("2024-05-02", "d1.csv", DAY_1, True)
+    files = [(n, day(d), "v2", ts(f"{d} 23:00:00"), n) for n, d in (("d1.csv", "2024-05-02"), ("d4.csv", "2024-05-05"))]
+    folder = write_tables(spark, current=good + bad, manifest=files)
+    loads = {"staging": jobs.stage_increments, "f_sales": jobs.sales_facts, "d_item": jobs.load_d_item, "f_customer_retention": jobs.customer_retention}
+    for name, load in loads.items():
+        first = load(spark, folder).collect()
+        assert len(first) == 1
+        assert load(spark, folder).collect() == first == jobs.mart_store(spark, folder).read(name).collect()
+    assert {r["file_name"] for r in jobs.mart_store(spark, folder).read("quarantine").collect()} == {"d4.csv"}
+
+
 def test_loading_in_two_steps_equals_one_step(spark, data_root):
     import os
 
