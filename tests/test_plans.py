@@ -5,6 +5,7 @@ import os
 import pytest
 
 from martlet import jobs
+from martlet.sources.store import TableStore
 
 JOBS = [
     "stage_increments",
@@ -30,6 +31,12 @@ def tables(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
+@pytest.fixture(autouse=True)
+def plans_before_storing(monkeypatch):
+    """Jobs that store their result return the plan that would be written, not a scan of the stored table."""
+    monkeypatch.setattr(TableStore, "write", lambda self, name, df, partition_by=None: df)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_no_python_and_no_cartesian(spark, tables, name):
     text = plan_text(getattr(jobs, name)(spark, tables))
