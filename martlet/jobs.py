@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martlet.operators.dimension import CITY, CUSTOMER, DIMENSIONS, ITEM, load_dimension
 from martlet.plans import calendar as _calendar
+from martlet.plans import catch_up as _catch_up
 from martlet.plans import facts as _facts
 from martlet.plans import history as _history
 from martlet.plans import profiles as _profiles
@@ -346,6 +347,12 @@ def d_city_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _daily_dimension(CITY, spark, tables_dir)
 
 
+def d_customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every name a customer has had and the business days it was in force; stored."""
+    names = _history.customer_names(_versions(spark, tables_dir))
+    return mart_store(spark, tables_dir).write("d_customer_history", names)
+
+
 def staging_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every staged row with the business days it was in force: one row per key and change day.
 
@@ -391,6 +398,12 @@ def daily_run_failure_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def catch_up_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each nightly run loads when it takes the files that landed that day, however late they are."""
+    root = work_dir(spark, "catch_up")
+    return _catch_up.run_catch_up(spark, _inputs(spark, tables_dir), _dims(spark, tables_dir), root)
+
+
 def increment_of_day(spark: SparkSession, tables_dir: str, day: _dt.date | None = None) -> DataFrame:
     """One business day's increment, cleaned and typed as the load takes it; by default of the latest day."""
     return _staging.increment_of_day(_inputs(spark, tables_dir), day)
