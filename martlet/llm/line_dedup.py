@@ -24,10 +24,10 @@ def line_windows(texts: DataFrame, min_words: int) -> DataFrame:
     number), ``n`` (lines in the run, white-space lines left out), ``first`` (its
     first line), ``content`` (hash of the run), ``anchor`` (its smallest line
     hash) and ``chosen`` (whether the anchor line is another one than for the
-    line before).  Lines before the first full window have none.  Lines are equal
-    when they are after trimming; words are counted by the spaces between them.
+    line before).  Lines before the first full window have none.  White space counts
+    as one space, however long it is, and not at all at the ends of a line.
     """
-    line = F.btrim("line", F.lit(" \t\n\r\f\x0b"))
+    line = F.trim(F.regexp_replace("line", r"\s+", " "))
     lines = (
         texts.select("doc", "body_hash", F.posexplode(lines_of(F.col("body"))).alias("at", "line"))
         .select("doc", "body_hash", "at", line.alias("line"))

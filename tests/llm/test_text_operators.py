@@ -56,6 +56,14 @@ def test_line_dedup_keeps_the_first_occurrence(spark, odd):
     assert without_repeated_runs(odd.limit(0)).count() == 0
 
 
+def test_line_dedup_folds_white_space(spark):
+    words = [f"w{i}" for i in range(60)]
+    short = "  ".join(words[:30])
+    docs = documents(spark, [(1, " ".join(words)), (2, "\t".join(words)), (3, "  ".join(words)), (4, f"{short}\nx"), (5, f"{short}\ny")])
+    kept = {r["doc_id"]: r["text"] for r in without_repeated_runs(docs).collect()}
+    assert kept == {1: " ".join(words), 2: "", 3: "", 4: f"{short}\nx", 5: f"{short}\ny"}
+
+
 def test_automaton_against_brute_force():
     draw = random.Random(3)
     for _ in range(400):
