@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, found by winnowing over line hashes."""
+"""Passages that repeat across documents, found by winnowing over word hashes."""
 
 from __future__ import annotations
 
@@ -7,109 +7,140 @@ from pyspark.sql import functions as F
 
 from martlet.llm.tables import fresh, read_table, stored, text_or_empty
 
-# Where a text is cut: after a line end, and inside a line after the end of a
-# sentence, so that a passage pasted into a longer line has lines of its own.
-LINE_CUTS = r"(?<=\n)|(?<=[.!?] )"
+# A word with the white space after it; the first word also has what stands before it.
+WORD = r"\s*\S+\s*"
 
+# Low bits of a word's rank, which hold its place in the text.
+PLACE = (1 << 31) - 1
 
-def lines_of(text: Column) -> Column:
-    """The lines of a text with all their characters; joined, they give the text again."""
-    return F.split(text, LINE_CUTS)
 
+def word_hashes(text: Column) -> Column:
+    """One hash per word; words are what white space parts, however long it is."""
+    words = F.split(F.btrim(text, F.lit(" \t\n\r\f\x0b")), r"\s+")
+    return F.transform(words, lambda word: F.xxhash64(word))
 
-def line_windows(texts: DataFrame, min_words: int) -> DataFrame:
-    """For each line, the shortest run of lines ending there that has ``min_words`` words.
 
-    Takes ``doc, body_hash, body`` and returns ``doc, body_hash, last`` (line
-    number), ``n`` (lines in the run, white-space lines left out), ``first`` (its
-    first line), ``content`` (hash of the run), ``anchor`` (its smallest line
-    hash) and ``chosen`` (whether the anchor line is another one than for the
-    line before).  Lines before the first full window have none.  White space counts
-    as one space, however long it is, and not at all at the ends of a line.
+def choices(min_words: int) -> int:
+    """How many words of a window may be its anchor: a power of two, about two thirds."""
+    return 1 << (max(1, min_words * 2 // 3).bit_length() - 1)
+
+
+def anchored_spans(texts: DataFrame, min_words: int) -> DataFrame:
+    """Neighbouring windows of ``min_words`` words that have the same anchor, as one row.
+
+    Takes ``doc, body_hash, body``.  The anchor of a window is the word of lowest
+    rank (hash, then place) among its first ones, so equal windows have equal
+    anchors.  Returns ``doc, body_hash``, ``at`` (word number where the first window
+    starts), ``n`` (windows), ``anchor`` (hash of the anchor and the words after it
+    that are in each of the windows) and ``span`` (hash of all words of the windows).
+    """
+    width = choices(min_words)
+    ranked = texts.select("doc", "body_hash", word_hashes(F.col("body")).alias("words"))
+    rank = F.transform("words", lambda h, at: h.bitwiseAND(F.lit(~PLACE)).bitwiseOR(at.cast("long")))
+    ranked = ranked.withColumn("lowest", rank)
+    step = 1
+    while step < width:
+        shifted = F.slice("lowest", step + 1, F.size("lowest"))
+        ranked = ranked.withColumn("lowest", F.zip_with("lowest", shifted, lambda a, b: F.least(a, b)))
+        step *= 2
+    n_windows = F.size("words") - (min_words - 1)
+    changes = F.filter(
+        F.sequence(F.lit(0), F.greatest(n_windows, F.lit(1)) - 1),
+        lambda at: (n_windows > 0) & ((at == 0) | (F.get("lowest", at) != F.get("lowest", at - 1))),
+    )
+
+    def span(at: Column, i: Column) -> Column:
+        n = F.coalesce(F.get("starts", i + 1), n_windows) - at
+        place = F.get("lowest", at).bitwiseAND(F.lit(PLACE)).cast("int")
+        return F.struct(
+            at.alias("at"),
+            n.alias("n"),
+            F.xxhash64(F.slice("words", place + 1, min_words - width + 1)).alias("anchor"),
+            F.xxhash64(F.slice("words", at + 1, n + (min_words - 1))).alias("span"),
+        )
+
+    return ranked.withColumn("starts", changes).select("doc", "body_hash", F.inline(F.transform("starts", span)))
+
+
+def windows_of(texts: DataFrame, spans: DataFrame, min_words: int) -> DataFrame:
+    """Each window of the given spans: ``doc, body_hash, at, anchor, content`` (hash of its words)."""
+    wanted = stored(
+        spans.groupBy("doc", "body_hash").agg(F.collect_list(F.struct("at", "n", "anchor")).alias("spans")), "spans-to-compare"
+    ).withColumnsRenamed({"doc": "span_doc", "body_hash": "span_hash"})
+    same = F.col("doc").eqNullSafe(F.col("span_doc")) & (F.col("body_hash") == F.col("span_hash"))
+    # A lambda's argument is computed once, a column that a lambda reads once for every call.
+    def windows(words: Column) -> Column:
+        return F.flatten(F.transform("spans", lambda span: F.transform(
+            F.sequence(span["at"], span["at"] + span["n"] - 1),
+            lambda at: F.struct(
+                at.alias("at"), span["anchor"].alias("anchor"), F.xxhash64(F.slice(words, at + 1, min_words)).alias("content")
+            ),
+        )))
+
+    found = F.flatten(F.transform(F.array(word_hashes(F.col("body"))), windows))
+    return texts.join(wanted.hint("merge"), same).select("doc", "body_hash", F.inline(found))
+
+
+def first_places(places: DataFrame, content: str) -> DataFrame:
+    """Where each content stands first, with the number of its places: ``anchor, <content>, origin, times``."""
+    return places.groupBy("anchor", content).agg(
+        F.min(F.struct("doc", "body_hash", "at", "n")).alias("origin"), F.count(F.lit(1)).alias("times")
+    )
+
+
+def later_places(places: DataFrame, origins: DataFrame, content: str, min_words: int) -> DataFrame:
+    """Word ranges of all places but the first: ``doc, body_hash, first, last``.
+
+    Where a place overlaps the first one in the same text, only what comes after
+    the first window there counts as repeated.
     """
-    line = F.trim(F.regexp_replace("line", r"\s+", " "))
-    lines = (
-        texts.select("doc", "body_hash", F.posexplode(lines_of(F.col("body"))).alias("at", "line"))
-        .select("doc", "body_hash", "at", line.alias("line"))
-        .filter("line <> ''")
+    same_text = F.col("doc").eqNullSafe(F.col("origin.doc")) & (F.col("body_hash") == F.col("origin.body_hash"))
+    after = F.greatest("at", F.col("origin.at") + min_words)
+    return (
+        places.join(origins.filter("times > 1").select("anchor", content, "origin").hint("merge"), ["anchor", content])
+        .filter(~(same_text & (F.col("at") == F.col("origin.at"))))
         .select(
             "doc",
             "body_hash",
-            "at",
-            F.xxhash64("line").alias("h"),
-            (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("words"),
+            F.when(same_text, after).otherwise(F.col("at")).alias("first"),
+            (F.col("at") + F.col("n") + (min_words - 2)).alias("last"),
         )
     )
-    in_text = Window.partitionBy("doc", "body_hash")
-    twin = F.lag("at").over(in_text.orderBy("at"))
-    lines = lines.withColumn("twin", twin).filter("twin IS NULL OR twin <> at").drop("twin")
-    counted = lines.withColumn("upto", F.sum("words").over(in_text.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)))
-    reach = in_text.orderBy("upto").rangeBetween(1 - min_words, 0)
-    runs = (
-        counted.withColumn("run", F.collect_list("h").over(reach))
-        .withColumn("first", F.min("at").over(reach))
-        .filter(F.col("upto") >= min_words)
-        .withColumn("anchor", F.array_min("run"))
-        .withColumn("n", F.size("run"))
-        .withColumn("rank", F.row_number().over(in_text.orderBy("upto")))
-    )
-    anchor_line = F.col("rank") - F.col("n") + F.array_position("run", F.col("anchor"))
-    placed = runs.withColumn("anchor_line", anchor_line)
-    before = F.lag("anchor_line").over(in_text.orderBy("upto"))
-    return placed.select(
-        "doc",
-        "body_hash",
-        F.col("at").alias("last"),
-        "first",
-        F.xxhash64("run").alias("content"),
-        "anchor",
-        (before.isNull() | (before != F.col("anchor_line"))).alias("chosen"),
-    )
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Runs of lines that stand earlier in the corpus: ``doc, body_hash, first, last`` (line numbers).
+    """Runs of words that stand earlier in the corpus: ``doc, body_hash, first, last`` (word numbers).
 
     Earlier means in a document with a smaller id, or before in the same text.
     A run has at least ``min_words`` words and is as long as it can be.
 
-    Each run of that length holds a full window, and equal windows have the same
-    smallest line hash, so a repeated run always shares a fingerprint with its
-    first occurrence.  Only windows at fingerprints that occur again are compared
-    by their content.  Neighbouring windows that repeat too extend the match both
-    ways, each against its own first occurrence.
+    A word is in such a run if one of the windows around it repeats, and equal
+    windows have equal anchors, so only spans whose anchor occurs again matter.
+    Where a whole span repeats, so do all its windows.  Of spans that differ but
+    share an anchor, such as those at the ends of a passage, the first place of
+    each is compared window by window.
     """
     body = text_or_empty(text_col)
     texts = docs.select(F.col(f"`{id_col}`").alias("doc"), F.xxhash64(body).alias("body_hash"), body.alias("body"))
-    windows = stored(line_windows(texts, min_words), "line-windows")
+    spans = stored(anchored_spans(texts, min_words), "anchored-spans")
 
     again = stored(
-        windows.filter("chosen").groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("anchor"),
-        "repeated-fingerprints",
+        spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("anchor"),
+        "repeated-anchors",
     )
-    candidates = stored(
-        windows.join(again.hint("merge"), "anchor").select("content", "anchor", "doc", "body_hash", "first", "last"),
-        "candidate-windows",
+    candidates = stored(spans.join(again.hint("merge"), "anchor"), "candidate-spans")
+    origins = stored(first_places(candidates, "span"), "first-spans")
+    mixed = stored(
+        origins.groupBy("anchor").agg(F.count(F.lit(1)).alias("spans")).filter("spans > 1").select("anchor"), "anchors-of-several-spans"
     )
-    origins = stored(
-        candidates.groupBy("content", "anchor")
-        .agg(F.min(F.struct("doc", "body_hash", "last")).alias("origin"), F.count(F.lit(1)).alias("times"))
-        .filter("times > 1")
-        .select("content", "anchor", "origin"),
-        "first-occurrences",
+    to_compare = origins.join(mixed.hint("merge"), "anchor").select("anchor", "origin.*")
+    windows = stored(windows_of(texts, to_compare, min_words).withColumn("n", F.lit(1)), "windows")
+    first_windows = stored(first_places(windows, "content").filter("times > 1"), "first-windows")
+    later = later_places(candidates, origins, "span", min_words).unionByName(
+        later_places(windows, first_windows, "content", min_words)
     )
-    same_text = F.col("doc").eqNullSafe(F.col("origin.doc")) & (F.col("body_hash") == F.col("origin.body_hash"))
-    later = (
-        candidates.join(origins.hint("merge"), ["content", "anchor"])
-        .filter(~(same_text & (F.col("last") == F.col("origin.last"))))
-        .select(
-            "doc",
-            "body_hash",
-            F.when(same_text, F.greatest("first", F.col("origin.last") + 1)).otherwise(F.col("first")).alias("first"),
-            "last",
-        )
-    )
-    order = Window.partitionBy("doc", "body_hash").orderBy("last", "first")
+
+    order = Window.partitionBy("doc", "body_hash").orderBy("first", "last")
     reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     starts = later.withColumn("starts", (reached.isNull() | (F.col("first") > reached + 1)).cast("int"))
     return (
@@ -120,8 +151,19 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
     )
 
 
+def without_runs(words: Column, runs: Column) -> Column:
+    """The words, joined, without those of the given runs (ascending, apart)."""
+
+    def before(run: Column, i: Column) -> Column:
+        start = F.when(i == 0, 0).otherwise(F.get(runs, i - 1)["last"] + 1)
+        return F.slice(words, start + 1, run["first"] - start)
+
+    rest = F.slice(words, F.element_at(runs, -1)["last"] + 2, F.size(words))
+    return F.array_join(F.concat(F.flatten(F.transform(runs, before)), rest), "")
+
+
 def without_repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All rows and columns, with later repeated runs of lines cut from the texts.
+    """All rows and columns, with later repeated runs of words cut from the texts.
 
     The first occurrence stays whole and so does everything else in a text, white
     space included.  A text that consists of repeated runs becomes empty.  Null
@@ -129,22 +171,20 @@ def without_repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "d
     alike; of rows with one id and different texts, the order among them is fixed
     but arbitrary.  A null id comes first.
     """
-    doc, text_hash, runs_col = fresh(docs, "run_doc", "run_text", "runs")
+    doc, text_hash, runs_col, words_col = fresh(docs, "run_doc", "run_text", "runs", "words")
     runs = (
         repeated_runs(docs, min_words, id_col, text_col)
         .groupBy("doc", "body_hash")
-        .agg(F.collect_list(F.struct("first", "last")).alias(runs_col))
+        .agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias(runs_col))
         .withColumnsRenamed({"doc": doc, "body_hash": text_hash})
     )
     text = F.col(f"`{text_col}`").cast("string")
-    kept = F.filter(
-        lines_of(text),
-        lambda line, at: ~F.exists(F.col(runs_col), lambda run: at.between(run["first"], run["last"])),
-    )
     same = F.xxhash64(text_or_empty(text_col)) == F.col(text_hash)
     joined = docs.join(stored(runs, "repeated-runs").hint("merge"), F.col(f"`{id_col}`").eqNullSafe(F.col(doc)) & same, "left")
-    return joined.withColumn(
-        text_col, F.when(F.col(runs_col).isNull(), text).otherwise(F.array_join(kept, ""))
+    words = F.when(F.col(runs_col).isNotNull(), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
+    kept = without_runs(F.col(words_col), F.col(runs_col))
+    return joined.withColumn(words_col, words).withColumn(
+        text_col, F.when(F.col(runs_col).isNull(), text).otherwise(kept)
     ).select(*(f"`{c}`" for c in docs.columns))
 
 

@@ -64,6 +64,35 @@ def test_line_dedup_folds_white_space(spark):
     assert kept == {1: " ".join(words), 2: "", 3: "", 4: f"{short}\nx", 5: f"{short}\ny"}
 
 
+def test_line_dedup_finds_passages_inside_sentences(spark):
+    passage = " ".join(f"w{i}" for i in range(50))
+    docs = documents(spark, [(1, f"First we read {passage} and go on."), (2, f" Then\n{passage}  came again."), (3, passage[:-4] + " ends early")])
+    kept = {r["doc_id"]: r["text"] for r in without_repeated_runs(docs).collect()}
+    assert kept == {1: f"First we read {passage} and go on.", 2: " Then\ncame again.", 3: passage[:-4] + " ends early"}
+
+
+def test_line_dedup_against_all_windows(spark):
+    draw = random.Random(7)
+    texts = []
+    for i in range(150):
+        words = draw.choices("abc" if i % 5 else "a", k=draw.randint(0, 30)) + [f"u{i}"] + draw.choices("abcdefgh", k=9)
+        for _ in range(2 if texts else 0):
+            source = draw.choice(texts)
+            at, to = draw.randrange(len(source)), draw.randint(0, len(words))
+            words[to:to] = source[at : at + draw.randint(5, 25)]
+        texts.append(words)
+    seen, expected = {}, {}
+    for i, words in enumerate(texts):
+        cut = set()
+        for at in range(len(words) - 7):
+            doc, first = seen.setdefault(tuple(words[at : at + 8]), (i, at))
+            if (doc, first) != (i, at):
+                cut |= set(range(max(at, first + 8) if doc == i else at, at + 8))
+        expected[i] = [w for at, w in enumerate(words) if at not in cut]
+    docs = documents(spark, [(i, " ".join(words)) for i, words in enumerate(texts)])
+    assert {r["doc_id"]: r["text"].split() for r in without_repeated_runs(docs, min_words=8).collect()} == expected
+
+
 def test_automaton_against_brute_force():
     draw = random.Random(3)
     for _ in range(400):
