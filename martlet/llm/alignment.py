@@ -14,7 +14,7 @@ from martlet.llm.tables import read_table, stored, text_or_empty
 from martlet.llm.vocabularies import Vocabulary, vocabulary_of
 
 # Characters of text that are aligned together: what a task holds in memory.
-CHARS_PER_BLOCK = 4_000_000
+CHARS_PER_BLOCK = 1_000_000
 
 # Row numbers in a block of texts and token pairs share one 64-bit number.
 PAIR_BITS = 40
