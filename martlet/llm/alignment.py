@@ -60,7 +60,8 @@ class Aligner:
         if text:
             whole = (" " + text).encode()
             found = self.left.encode(" " + text), self.right.encode(text)
-            if all(b"".join(map(v.tokens.__getitem__, i.tolist())) == whole for v, i in zip((self.left, self.right), found)):
+            sides = zip((self.left, self.right), found)
+            if all(v.exact or b"".join(map(v.tokens.__getitem__, ids.tolist())) == whole for v, ids in sides):
                 return found
         return np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.uint32)
 

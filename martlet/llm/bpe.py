@@ -8,7 +8,6 @@ import json
 import os
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -17,7 +16,7 @@ from tokenizers import normalizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm.tables import read_table, text_or_empty
+from martlet.llm.tables import built_in_workers, read_table, text_or_empty
 
 # Python's str.split() also cuts at these four control characters, which are no white space in Unicode.
 SEPARATORS = regex.compile("[\\x1c-\\x1f]")
@@ -157,21 +156,15 @@ class BpeCodec:
         return len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(self.decode(ids).encode()).hexdigest()
 
 
-@lru_cache(maxsize=2)
-def worker_codec(spec: str) -> BpeCodec:
-    """One codec for each Python worker, kept from task to task with the words it has seen."""
-    return BpeCodec(spec)
-
-
 def codec_of(spark: SparkSession, path: str) -> Callable[[], BpeCodec]:
     """Reads a tokenizer file on the driver and returns a function that gives a worker its codec.
 
     The file is a few megabytes whatever the corpus, so it travels as a broadcast
-    and executors need no copy on disk.
+    and executors need no copy on disk.  Workers free the codec, with the words it
+    has seen, when tasks of another job begin.
     """
     with open(path, encoding="utf-8") as f:
-        spec = spark.sparkContext.broadcast(f.read())
-    return lambda: worker_codec(spec.value)
+        return built_in_workers(spark, BpeCodec, f.read())
 
 
 def tokenizer_path(path: str | None) -> str:

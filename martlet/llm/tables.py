@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,3 +43,25 @@ def fresh(df: DataFrame, *names: str) -> list[str]:
 def text_or_empty(column: str) -> Column:
     """The text as a string; null counts as empty."""
     return F.coalesce(F.col(f"`{column}`").cast("string"), F.lit(""))
+
+
+class BuiltOnce:
+    """What ``build`` makes from the given values, made when first asked for."""
+
+    def __init__(self, build: Callable, *given: object):
+        self.build, self.given, self.made = build, given, None
+
+    def get(self):
+        if self.made is None:
+            self.made = self.build(*self.given)
+        return self.made
+
+
+def built_in_workers(spark: SparkSession, build: Callable, *given: object) -> Callable:
+    """A function that gives each Python worker its own ``build(*given)``, made once.
+
+    Only the given values travel.  What was made lives as long as the broadcast
+    that brought them, so a worker frees it when tasks of another job begin.
+    """
+    shared = spark.sparkContext.broadcast(BuiltOnce(build, *given))
+    return lambda: shared.value.get()

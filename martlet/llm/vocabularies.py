@@ -6,7 +6,6 @@ import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import sentencepiece
@@ -15,14 +14,19 @@ from pyspark.sql import SparkSession
 
 from martlet.llm.bpe import byte_letters
 from martlet.llm.packing import SPLIT_PATTERN
+from martlet.llm.tables import built_in_workers
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Token ids of a text, and the bytes that each id stands for."""
+    """Token ids of a text, and the bytes that each id stands for.
+
+    ``exact``: the bytes of a text's tokens are always those of the text.
+    """
 
     encode: Callable[[str], np.ndarray]
     tokens: list[bytes]
+    exact: bool
 
 
 def byte_level(spec: bytes, special: bool) -> Vocabulary:
@@ -38,8 +42,8 @@ def byte_level(spec: bytes, special: bool) -> Vocabulary:
     for token, i in [*ranks.items(), *((token.encode(), i) for token, i in added.items())]:
         tokens[i] = token
     if special:
-        return Vocabulary(lambda text: encoding.encode_to_numpy(text, allowed_special="all"), tokens)
-    return Vocabulary(lambda text: encoding.encode_to_numpy(text, disallowed_special=()), tokens)
+        return Vocabulary(lambda text: encoding.encode_to_numpy(text, allowed_special="all"), tokens, True)
+    return Vocabulary(lambda text: encoding.encode_to_numpy(text, disallowed_special=()), tokens, True)
 
 
 def word_pieces(spec: bytes) -> Vocabulary:
@@ -49,12 +53,11 @@ def word_pieces(spec: bytes) -> Vocabulary:
         bytes([int(model.id_to_piece(i)[3:-1], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
         for i in range(model.get_piece_size())
     ]
-    return Vocabulary(lambda text: np.array(model.encode(text), dtype=np.uint32), tokens)
+    return Vocabulary(lambda text: np.array(model.encode(text), dtype=np.uint32), tokens, False)
 
 
-@lru_cache(maxsize=4)
-def worker_vocabulary(spec: bytes, special: bool) -> Vocabulary:
-    """One encoder for each Python worker, kept from task to task."""
+def vocabulary(spec: bytes, special: bool) -> Vocabulary:
+    """The encoder that the contents of a tokenizer file describe."""
     return byte_level(spec, special) if spec.lstrip().startswith(b"{") else word_pieces(spec)
 
 
@@ -65,5 +68,4 @@ def vocabulary_of(spark: SparkSession, name: str, path: str | None = None, speci
     megabytes whatever the corpus, so it travels as a broadcast.
     """
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
-        spec = spark.sparkContext.broadcast(f.read())
-    return lambda: worker_vocabulary(spec.value, special)
+        return built_in_workers(spark, vocabulary, f.read(), special)
