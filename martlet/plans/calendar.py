@@ -26,18 +26,18 @@ def calendar_dimension(
 
 
 def extended_calendar(store: TableStore) -> DataFrame:
-    """The stored calendar with every day of the mart's range; ``added`` marks the new ones.
+    """The stored calendar with every day of the mart's range; ``added`` marks days that an extension brought.
 
-    Stored rows stay as they are.  Without a missing day nothing is written.
+    Only missing days are written, and nothing if there are none.
     """
-    spark, stored = store.spark, store.read("d_calendar")
-    every = calendar_dimension(spark)
-    missing = every if stored is None else insert_missing_days(stored, every)
-    new = missing.withColumn("added", F.lit(True))
-    if stored is None:
-        return store.write("d_calendar", new)
-    before = stored if "added" in stored.columns else stored.withColumn("added", F.lit(False))
-    return before if missing.isEmpty() else store.write("d_calendar", before.unionByName(new))
+    stored, missing = store.read("d_calendar"), calendar_dimension(store.spark)
+    if stored is not None:
+        missing = insert_missing_days(stored, missing)
+    if not missing.isEmpty():
+        store.publish({"d_calendar": store.prepare("d_calendar", missing.withColumn("added", F.lit(True)), append=True)})
+    calendar = store.read("d_calendar")
+    added = F.coalesce("added", F.lit(False)) if "added" in calendar.columns else F.lit(False)
+    return calendar.withColumn("added", added)
 
 
 def insert_missing_days(existing: DataFrame, generated: DataFrame) -> DataFrame:

@@ -12,12 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlet.functions.dates import in_calendar
 from martlet.functions.values import signed_amount
 from martlet.operators.dimension import DIMENSIONS
 from martlet.plans import history
 from martlet.plans.staging import STATE_COLUMNS, accepted_rows, cleaned_rows, landed_rows, snapshot_state
-from martlet.plans.warehouse import LOADED_FILES, STAGING, pending_files, record_files, store_mart
+from martlet.plans.warehouse import LOADED_FILES, STAGING, pending_files, prepare_log, prepare_mart
 from martlet.session import reuse
 from martlet.sources.store import TableStore
 from martlet.sources.tables import MartInputs
@@ -101,10 +100,10 @@ def run_catch_up(spark: SparkSession, inputs: MartInputs, dims: dict[str, DataFr
     cleaned = cleaned_rows(landed_rows(inputs.order_log_inc, inputs.order_log_inc_v1))
     rows = accepted_rows(cleaned, files.drop("run_date"))
     both = state.select(*STATE_COLUMNS).unionByName(rows.select(*STATE_COLUMNS))
-    versions = store.write("arrival_versions", history.arrival_versions(both, first))
+    versions = store.read_written(store.prepare("arrival_versions", history.arrival_versions(both, first)))
 
     growth = {spec.name: reuse(history.dimension_growth(spec, current[spec.name], versions)) for spec in DIMENSIONS}
-    undated = versions.where(~in_calendar(F.to_date("date_time"))).agg(F.min("from_day")).first()[0]
+    undated = history.first_undated(versions)
     stop = min((d for d in (history.first_failure(*growth.values()), undated) if d is not None), default=None)
     finished = files if stop is None else files.where(F.col("run_date") < F.lit(stop))
     last = finished.agg(F.max("run_date")).first()[0]
@@ -113,8 +112,8 @@ def run_catch_up(spark: SparkSession, inputs: MartInputs, dims: dict[str, DataFr
 
     rejected = cleaned.where("bad").select("file_name").distinct()
     runs = with_running_totals(files_per_run(finished, rejected, store.read(LOADED_FILES)), versions)
-    runs = reuse(earlier.unionByName(runs))
     grown = {spec.name: history.grown_dimension(spec, current[spec.name], growth[spec.name], stop) for spec in DIMENSIONS}
-    store_mart(store, history.as_of(versions, last), grown)
-    record_files(store, cleaned, finished.drop("run_date"))
-    return store.write(RUNS, runs)
+    tables = prepare_mart(store, history.as_of(versions, last), grown)
+    tables |= prepare_log(store, cleaned, finished.drop("run_date"))
+    store.publish(tables | {RUNS: store.prepare(RUNS, runs, append=True)})
+    return store.read(RUNS)

@@ -33,16 +33,18 @@ OUT_OF_CALENDAR = (
 )
 
 
-def signed_facts(staging: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def signed_facts(staging: DataFrame, keep: tuple[str, ...] = (), strict: bool = True) -> DataFrame:
     """Facts without surrogate ids, plus ``fact_date`` for date slicing.
 
+    Unless ``strict`` is off, a date outside the calendar fails the query.
+
     Output: uniq_id, fact_date, date_id, item_id, customer_id, city_id,
     quantity, payment_amount and the ``keep`` columns of ``staging``.
     """
     d = F.to_date(F.col("date_time"))
     # A filter, since an unread column would take the check with it.
     checked = F.when(in_calendar(d), F.lit(True)).otherwise(F.raise_error(F.lit(OUT_OF_CALENDAR)).cast("boolean"))
-    return staging.where(checked).select(
+    return (staging.where(checked) if strict else staging).select(
         "uniq_id",
         d.alias("fact_date"),
         "item_id",
@@ -54,14 +56,14 @@ def signed_facts(staging: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ).withColumn("date_id", date_key("fact_date"))
 
 
-def sales_facts(staging: DataFrame, id_start: int = 0) -> DataFrame:
+def sales_facts(staging: DataFrame, id_start: int = 0, strict: bool = True) -> DataFrame:
     """The fact table: signed facts with unique surrogate ids after ``id_start``.
 
     Facts are rebuilt whole on every load, so their ids need only be unique
     and positive; they are numbered where the rows are, without a shuffle.
     """
     fact_id = F.monotonically_increasing_id() + F.lit(id_start + 1)
-    return signed_facts(staging).withColumn("id", fact_id).select(*FACT_COLUMNS)
+    return signed_facts(staging, strict=strict).withColumn("id", fact_id).select(*FACT_COLUMNS)
 
 
 def with_fact_dates(facts: DataFrame) -> DataFrame:

@@ -1,25 +1,41 @@
-"""Stored tables with atomic replacement.
+"""Stored tables that readers see change together.
 
 Parquet cannot be updated in place, and overwriting a table from a plan that
-reads it loses its input.  Each write therefore goes to a new version folder
-(``<root>/<table>/v=<n>``); Spark's committer marks a finished write with
-``_SUCCESS``, and readers take the newest marked version.  A write that dies
-half-way leaves an unmarked folder that no reader sees, so a rerun simply
-writes again.  Versions are never removed here.
+reads it loses its input.  Each write therefore goes to a folder of its own, and a
+table is a list of such folders, its parts.  A publication, one small file, names
+the parts of all tables.  Until it is there, readers see the tables of the one
+before, so a load that dies between two writes changes nothing.  Parts that did
+not change are named again, not copied.  Nothing is ever removed here;
+``unused_folders`` lists what no publication names.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v=(\d+)$")
+_PUBLICATION = re.compile(r"^(\d+)\.json$")
+_PART = "__part"
+
+
+@dataclass(frozen=True)
+class Written:
+    """A table as it will be once published: its columns, and the folder of each part."""
+
+    schema: str
+    parts: dict[str, str]
 
 
 class TableStore:
-    """Versioned Parquet tables under one root folder."""
+    """Parquet tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -34,41 +50,131 @@ class TableStore:
         p, fs = self._fs(path)
         return bool(fs.exists(p))
 
-    def versions(self, name: str) -> list[int]:
-        """Committed versions of a table, oldest first."""
-        base = f"{self.root}/{name}"
-        p, fs = self._fs(base)
-        if not fs.exists(p):
-            return []
-        found = []
-        for status in fs.listStatus(p):
-            m = _VERSION.match(status.getPath().getName())
-            if m and self._exists(f"{base}/{status.getPath().getName()}/_SUCCESS"):
-                found.append(int(m.group(1)))
-        return sorted(found)
-
-    def path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v={version:06d}"
+    def _names(self, path: str) -> list[str]:
+        p, fs = self._fs(path)
+        return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+    def _publications(self) -> list[int]:
+        found = map(_PUBLICATION.match, self._names(f"{self.root}/published"))
+        return sorted((int(m.group(1)) for m in found if m), reverse=True)
+
+    def _published(self) -> dict[str, dict]:
+        """Every table of the newest publication.  One whose writer died half-way does not parse and is passed over."""
+        for number in self._publications():
+            p, fs = self._fs(f"{self.root}/published/{number:08d}.json")
+            stream = fs.open(p)
+            try:
+                text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            try:
+                return json.loads(text)
+            except json.JSONDecodeError:
+                continue
+        return {}
+
+    def tables(self) -> list[str]:
+        """Names of all tables, empty ones included."""
+        return sorted(self._published())
+
+    def version(self, name: str) -> int:
+        """How often the table has been published with changes; 0 if it does not exist."""
+        return self._published().get(name, {"version": 0})["version"]
+
+    def parts(self, name: str) -> dict[str, str]:
+        """The folder of each part of a table."""
+        return self._published().get(name, {"parts": {}})["parts"]
 
     def read(self, name: str) -> DataFrame | None:
-        """The newest committed version, or None if the table was never written."""
-        versions = self.versions(name)
-        if not versions:
-            return None
-        return self.spark.read.parquet(self.path(name, versions[-1]))
-
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Store ``df`` as the table's next version and return it read back."""
-        existing = self.versions(name)
-        version = (existing[-1] + 1) if existing else 1
-        while self._exists(self.path(name, version)):
-            version += 1
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        target = self.path(name, version)
-        writer.parquet(target)
-        return self.spark.read.parquet(target)
+        """The table as last published, or None if it does not exist."""
+        entry = self._published().get(name)
+        return self.read_written(Written(entry["schema"], entry["parts"])) if entry else None
+
+    def read_written(self, table: Written) -> DataFrame:
+        """A table that may not be published yet."""
+        schema = StructType.fromJson(json.loads(table.schema))
+        if not table.parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in table.parts.values()))
+
+    def prepare(
+        self,
+        name: str,
+        df: DataFrame,
+        *,
+        append: bool = False,
+        part_by: str | None = None,
+        replacing: Iterable | None = None,
+        sort_by: Iterable[str] = (),
+    ) -> Written:
+        """Write rows for a table without showing them to readers yet.
+
+        By default they are the whole table; with ``append`` they join its stored
+        parts.  With ``part_by`` each value of that column is a part.  If
+        ``replacing`` names values, only their parts are replaced, or dropped where
+        there are no rows for them, and all others stay as they are.  ``sort_by``
+        orders the rows inside each file, for readers that filter on these columns.
+        """
+        folder = f"{name}/{uuid.uuid4().hex}"
+        target = f"{self.root}/{folder}"
+        schema = df.schema.json()
+        if part_by is None:
+            df.write.parquet(target)
+            return Written(schema, {**(self.parts(name) if append else {}), folder: folder})
+        dealt = df.withColumn(_PART, F.col(part_by)).hint("rebalance", _PART)
+        dealt.sortWithinPartitions(_PART, *sort_by).write.partitionBy(_PART).parquet(target)
+        new = {n.split("=", 1)[1]: f"{folder}/{n}" for n in self._names(target) if n.startswith(f"{_PART}=")}
+        if replacing is None:
+            return Written(schema, new)
+        touched = {str(value) for value in replacing}
+        kept = {part: path for part, path in self.parts(name).items() if part not in touched}
+        return Written(schema, kept | new)
+
+    def publish(self, tables: dict[str, Written]) -> None:
+        """Show readers all the given tables at once; the other tables stay as they are.
+
+        Two loads that publish at the same time do not overwrite each other: the
+        second one fails.
+        """
+        if not tables:
+            return
+        record = self._published()
+        for name, table in tables.items():
+            version = record.get(name, {"version": 0})["version"] + 1
+            record[name] = {"version": version, "schema": table.schema, "parts": table.parts}
+        number = max(self._publications(), default=0) + 1
+        p, fs = self._fs(f"{self.root}/published/{number:08d}.json")
+        stream = fs.create(p, False)
+        try:
+            stream.write(bytearray(json.dumps(record).encode()))
+        finally:
+            stream.close()
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace one table and return it read back."""
+        self.publish({name: self.prepare(name, df)})
+        return self.read(name)
+
+    def create(self, schemas: dict[str, StructType]) -> list[str]:
+        """Declare those of the tables that do not exist yet, without rows; returns their names."""
+        known = self._published()
+        missing = {name: Written(schema.json(), {}) for name, schema in schemas.items() if name not in known}
+        self.publish(missing)
+        return list(missing)
+
+    def register(self, prefix: str = "") -> list[str]:
+        """Make every table readable as ``spark.table(prefix + name)`` in this session, as it is published now."""
+        names = []
+        for name, entry in self._published().items():
+            self.read_written(Written(entry["schema"], entry["parts"])).createOrReplaceTempView(prefix + name)
+            names.append(prefix + name)
+        return sorted(names)
+
+    def unused_folders(self) -> list[str]:
+        """Folders under the root that the newest publication does not name, for whoever cleans up."""
+        tables = self._published()
+        used = {"/".join(folder.split("/")[:2]) for entry in tables.values() for folder in entry["parts"].values()}
+        return [f"{self.root}/{t}/{n}" for t in tables for n in self._names(f"{self.root}/{t}") if f"{t}/{n}" not in used]
 
 
 class BatchStore:

@@ -49,7 +49,7 @@ def test_late_files_count_and_a_failing_run_ends_the_process(spark):
     assert {r["uniq_id"]: float(r["payment_amount"]) for r in store.read("f_sales").collect()} == {"a1": -10, "a2": 5, "a3": 7}
     assert {r["file_name"] for r in store.read("quarantine").collect()} == {"bad.csv"}
     assert store.read("loaded_files").count() == 4
-    assert load(spark, FILES, root) == RUNS and len(store.versions("f_sales")) == 1
+    assert load(spark, FILES, root) == RUNS and store.version("f_sales") == 1
 
 
 def test_two_calls_leave_what_one_leaves(spark):

@@ -109,10 +109,10 @@ def test_daily_run_dimensions_ignore_renames(spark, golden):
         (10, "Ada", "Reed", 1), (20, "Bo", "Lane", 2), (30, "Cy", "Moss", 2), (40, "Di", "Park", 3)
     }
     assert {(r[1], r[2]) for r in store.read("d_item").collect()} == {(100, "Tea"), (200, "Mug")}
-    before = {t: store.versions(t) for t in ("staging", "d_city", "d_customer", "d_item", "f_sales", "f_customer_retention")}
+    before = {t: store.version(t) for t in ("staging", "d_city", "d_customer", "d_item", "f_sales", "f_customer_retention")}
     again = run_daily_load(spark, inputs, dims, root)
     assert rows(again) == DEFAULT_REPORT
-    assert {t: store.versions(t) for t in before} == before
+    assert {t: store.version(t) for t in before} == before
 
 
 def test_daily_customers(spark, golden):

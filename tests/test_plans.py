@@ -34,7 +34,7 @@ def tables(data_root):
 @pytest.fixture(autouse=True)
 def plans_before_storing(monkeypatch):
     """Jobs that store their result return the plan that would be written, not a scan of the stored table."""
-    monkeypatch.setattr(TableStore, "write", lambda self, name, df, partition_by=None: df)
+    monkeypatch.setattr(TableStore, "write", lambda self, name, df: df)
 
 
 @pytest.mark.parametrize("name", JOBS)

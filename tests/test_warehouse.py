@@ -55,7 +55,7 @@ def test_failing_day_stops_before_its_facts_and_resumes(spark, tables):
 
     with pytest.raises(DimensionLoadError):
         run_daily_load(spark, inputs, dims, root)
-    assert len(store.versions("f_sales")) == 1
+    assert store.version("f_sales") == 1
 
     fixed = store.read("d_customer").unionByName(
         spark.createDataFrame(
@@ -72,9 +72,9 @@ def test_failing_day_stops_before_its_facts_and_resumes(spark, tables):
     assert [r[0] for r in store.read("load_progress").orderBy("batch_date").collect()] == [
         day("2024-05-02"), day("2024-05-03"), day("2024-05-04")
     ]
-    versions = {t: store.versions(t) for t in ("staging", "f_sales", "f_customer_retention", "d_customer")}
+    versions = {t: store.version(t) for t in ("staging", "f_sales", "f_customer_retention", "d_customer")}
     run_daily_load(spark, inputs, dims, root)
-    assert {t: store.versions(t) for t in versions} == versions
+    assert {t: store.version(t) for t in versions} == versions
 
 
 def test_corrected_and_late_files_are_applied(spark, tables):
