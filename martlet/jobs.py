@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 from martlet.operators.dimension import CITY, CUSTOMER, DIMENSIONS, ITEM, load_dimension
 from martlet.plans import calendar as _calendar
 from martlet.plans import catch_up as _catch_up
+from martlet.plans import corrections as _corrections
 from martlet.plans import facts as _facts
 from martlet.plans import history as _history
 from martlet.plans import profiles as _profiles
 from martlet.plans import quality as _quality
 from martlet.plans import retention as _retention
+from martlet.plans import set_up as _set_up
 from martlet.plans import sketches as _sketches
 from martlet.plans import revenue as _revenue
 from martlet.plans import staging as _staging
 from martlet.plans import warehouse as _warehouse
+from martlet.plans import wide as _wide
+from martlet.plans import withdrawal as _withdrawal
 from martlet.session import reuse, store_root, work_dir
 from martlet.sources import landing as _landing
 from martlet.sources.store import BatchStore, TableStore
@@ -56,18 +60,32 @@ def stage_increments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Rejected files change nothing; they are stored as the quarantine, with the rules they break.
     """
-    store = mart_store(spark, tables_dir)
-    store.write(_warehouse.QUARANTINE, staging_quarantine(spark, tables_dir))
-    return store.write(_warehouse.STAGING, _staged(spark, tables_dir))
+    store, i = mart_store(spark, tables_dir), _inputs(spark, tables_dir)
+    cleaned = _staging.cleaned_rows(_staging.landed_rows(i.order_log_inc, i.order_log_inc_v1))
+    files = _staging.file_order(i.increment_files)
+    quarantine = store.prepare(_warehouse.QUARANTINE, _staging.rejected_files(cleaned).join(files, "file_name"))
+    rows = _staging.accepted_rows(cleaned, files, store.read_written(quarantine))
+    staged = _staging.apply_rows(_staging.snapshot_state(i.user_order_log), rows, _staging.OUTPUT_COLUMNS)
+    store.publish({_warehouse.QUARANTINE: quarantine, _warehouse.STAGING: store.prepare(_warehouse.STAGING, staged)})
+    return store.read(_warehouse.STAGING)
 
 
 def sales_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One signed fact per staging key, with a surrogate id; stored."""
-    return mart_store(spark, tables_dir).write(_warehouse.FACTS, _facts.sales_facts(_staged(spark, tables_dir)))
+    """One signed fact per staging key, with a surrogate id; stored.
+
+    Every date must lie in the calendar, and every item and customer must be in its
+    dimension or fit to be inserted there; otherwise the load fails and stores nothing.
+    """
+    store = mart_store(spark, tables_dir)
+    staged = store.read_written(store.prepare("fact_staging", _staged(spark, tables_dir)))
+    given = _dims(spark, tables_dir)
+    dims = {spec.name: load_dimension(spec, given[spec.name], staged) for spec in (CUSTOMER, ITEM)}
+    store.publish({_warehouse.FACTS: _warehouse.prepare_facts(store, staged, dims)})
+    return store.read(_warehouse.FACTS)
 
 
 def _signed_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _facts.signed_facts(_staged(spark, tables_dir))
+    return _facts.signed_facts(_staging.staging_state(_inputs(spark, tables_dir), columns=_facts.FACT_SOURCES))
 
 
 def classify_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,6 +297,8 @@ LAST_LEGACY_DAY = _dt.date(2024, 3, 31)
 REPLAY_DAY = _dt.date(2024, 2, 15)
 # Day up to which the stored report is built before the incremental refresh.
 REFRESH_FROM_DAY = _dt.date(2024, 12, 15)
+# Business days whose deliveries the source declared wrong.
+WITHDRAWN_FROM, WITHDRAWN_THROUGH = _dt.date(2024, 11, 1), _dt.date(2024, 11, 30)
 
 
 def staging_as_of_date(spark: SparkSession, tables_dir: str, day: _dt.date = LAST_LEGACY_DAY) -> DataFrame:
@@ -404,6 +424,41 @@ def catch_up_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _catch_up.run_catch_up(spark, _inputs(spark, tables_dir), _dims(spark, tables_dir), root)
 
 
+def set_up_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tables of a new mart after each step of its first load."""
+    root = work_dir(spark, "set_up")
+    return _set_up.set_up_mart(spark, _inputs(spark, tables_dir), _dims(spark, tables_dir), root)
+
+
+def withdraw_deliveries(
+    spark: SparkSession, tables_dir: str, first: _dt.date = WITHDRAWN_FROM, last: _dt.date = WITHDRAWN_THROUGH
+) -> DataFrame:
+    """The orders that change when the deliveries of a period are taken back from a loaded mart."""
+    i, store = _inputs(spark, tables_dir), TableStore(spark, work_dir(spark, "withdrawal"))
+    _withdrawal.first_state(store, i)
+    return _withdrawal.withdraw_deliveries(store, i, first, last)
+
+
+def sales_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fact with its calendar, city, item and customer attributes; stored."""
+    facts = _signed_facts(spark, tables_dir)
+    names = _history.customer_names(_versions(spark, tables_dir))
+    wide = _wide.sales_wide_table(facts, load_d_city(spark, tables_dir), load_d_item(spark, tables_dir), names)
+    return mart_store(spark, tables_dir).write("sales_wide", wide)
+
+
+def match_refunds_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunds that came under an order key of their own, each with the sale it returns."""
+    other = F.count_if(~F.col("status").eqNullSafe("refunded"))
+    refunds = _versions(spark, tables_dir).groupBy("uniq_id").agg(other.alias("other")).where("other = 0")
+    return _wide.match_refunds(_staged(spark, tables_dir), refunds)
+
+
+def late_correction_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file, how many stored report rows its corrections and its new orders change."""
+    return _corrections.late_correction_impact(_inputs(spark, tables_dir))
+
+
 def increment_of_day(spark: SparkSession, tables_dir: str, day: _dt.date | None = None) -> DataFrame:
     """One business day's increment, cleaned and typed as the load takes it; by default of the latest day."""
     return _staging.increment_of_day(_inputs(spark, tables_dir), day)

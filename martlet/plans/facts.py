@@ -27,6 +27,9 @@ FACT_COLUMNS = [
     "payment_amount",
 ]
 
+# Staging columns that facts are made from.
+FACT_SOURCES = ["uniq_id", "date_time", "item_id", "customer_id", "city_id", "quantity", "payment_amount", "status"]
+
 OUT_OF_CALENDAR = (
     f"fact load rejected: an event date lies outside the calendar "
     f"({CALENDAR_START.isoformat()} to {CALENDAR_END.isoformat()})"

@@ -209,9 +209,12 @@ def accepted_files(cleaned: DataFrame, files: DataFrame) -> DataFrame:
     return files.join(bad, "file_name", "left_anti")
 
 
-def accepted_rows(cleaned: DataFrame, files: DataFrame) -> DataFrame:
-    """Rows of accepted files, dated and ordered by the manifest."""
-    bad = cleaned.where(F.col("bad")).select("file_name").distinct()
+def accepted_rows(cleaned: DataFrame, files: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+    """Rows of accepted files, dated and ordered by the manifest.
+
+    ``rejected`` names the files to leave out, if they are known already.
+    """
+    bad = cleaned.where(F.col("bad")).select("file_name").distinct() if rejected is None else rejected.select("file_name")
     return (
         cleaned.drop("batch_date", "bad", "rules")
         .join(files, "file_name")
@@ -241,8 +244,8 @@ def state_order() -> list[Column]:
     ]
 
 
-def apply_rows(state: DataFrame, rows: DataFrame) -> DataFrame:
-    """Upsert accepted rows into staging state.
+def apply_rows(state: DataFrame, rows: DataFrame, columns: list[str] = STATE_COLUMNS) -> DataFrame:
+    """Upsert accepted rows into staging state, with only the given columns of it.
 
     A row replaces the stored row of its key only when its file is not older
     than the file that wrote the stored row, so replaying an old file, or
@@ -250,19 +253,23 @@ def apply_rows(state: DataFrame, rows: DataFrame) -> DataFrame:
     the same rows twice gives the same state.
     """
     both = state.select(*STATE_COLUMNS).unionByName(rows.select(*STATE_COLUMNS))
-    return latest_per_key(both, ["uniq_id"], state_order(), STATE_COLUMNS[1:])
+    return latest_per_key(both, ["uniq_id"], state_order(), [c for c in columns if c != "uniq_id"])
 
 
-def staging_state(inputs: MartInputs, through: _dt.date | None = None) -> DataFrame:
-    """Staging after every accepted file up to ``through`` (all files if None)."""
+def staging_state(inputs: MartInputs, through: _dt.date | None = None, columns: list[str] = STATE_COLUMNS) -> DataFrame:
+    """Staging after every accepted file up to ``through`` (all files if None).
+
+    Name only the columns that are used: the merge carries all it is given, and
+    Spark cannot leave any of them out later.
+    """
     cleaned = cleaned_rows(landed_rows(inputs.order_log_inc, inputs.order_log_inc_v1))
     rows = accepted_rows(cleaned, file_order(inputs.increment_files, through))
-    return apply_rows(snapshot_state(inputs.user_order_log), rows)
+    return apply_rows(snapshot_state(inputs.user_order_log), rows, columns)
 
 
 def stage_increments(inputs: MartInputs, through: _dt.date | None = None) -> DataFrame:
     """The staging table: one row per uniq_id with the batch_date that last wrote it."""
-    return staging_state(inputs, through).select(*OUTPUT_COLUMNS)
+    return staging_state(inputs, through, OUTPUT_COLUMNS)
 
 
 def file_versions(inputs: MartInputs) -> DataFrame:

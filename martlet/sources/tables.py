@@ -98,3 +98,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(folder, name))
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table of the given columns without rows."""
+    return spark.createDataFrame([], schema)
