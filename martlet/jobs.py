@@ -551,18 +551,20 @@ def stream_retention_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream.store.read("retention_approx")
 
 
-def stream_event_day_counts_with_watermark(spark: SparkSession, tables_dir: str, lateness: str = "1 day") -> DataFrame:
-    """Rows per event day from the landed-file stream, each day closed by the watermark.
+def stream_event_day_counts_with_watermark(
+    spark: SparkSession, tables_dir: str, lateness: str = "1 day", files_per_batch: int = STREAM_FILES_PER_TRIGGER
+) -> DataFrame:
+    """Rows per event day from the landed-file stream, each day closed by the watermark, and its rows that came too late.
 
-    All files that wait are one micro-batch: split up, the first ones would move
-    the watermark past rows of files not read yet.
+    Files stream in the order of their business days, ``files_per_batch`` at a time.
     """
     i = _inputs(spark, tables_dir)
     root = work_dir(spark, "stream_event_days")
     landing = f"{root}/landing"
     _landing.land_files(i.order_log_inc, "v2", landing)
     _landing.land_files(i.order_log_inc_v1, "v1", landing)
-    counts = _watermark.event_day_counts(_ingest.landed_stream(spark, landing, None), lateness)
+    _landing.date_by_business_day(spark, landing)
+    counts = _watermark.event_day_counts(_watermark.event_times(spark, landing, files_per_batch), lateness)
     query = (
         counts.writeStream.outputMode("append")
         .format("parquet")
@@ -572,7 +574,9 @@ def stream_event_day_counts_with_watermark(spark: SparkSession, tables_dir: str,
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema("event_day date, rows bigint").parquet(f"{root}/counts")
+    closed = spark.read.schema("event_day date, rows bigint").parquet(f"{root}/counts")
+    landed = [_landing.read_landed(spark, landing, layout).select("date_time") for layout in ("v2", "v1")]
+    return _watermark.with_dropped_rows(closed, landed[0].unionByName(landed[1]))
 
 
 # --------------------------------------------------------------- sketches

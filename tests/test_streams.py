@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martlet import jobs
 from martlet.session import work_dir
 from martlet.sources.landing import land_files, read_landed, read_landed_day
-from scenario import day, ts, write_tables
+from scenario import csv_lines, day, ts, write_tables
 
 ROWS = [
     (day("2024-05-02"), "f1.csv", 1, 7, "k1", ts("2024-05-01 10:00:00"), 1, 'Alton, "Old" Town', 10,
@@ -83,12 +83,21 @@ def test_streamed_aggregates_match_batch(spark, data_root):
         assert all(abs(a[i] - e[i]) <= max(1, 0.05 * e[i]) for i in (3, 4, 5))
 
 
-def test_watermark_closes_days(spark, data_root):
-    tables = os.path.join(data_root, "sf0.001")
-    counted = {r["event_day"]: r["rows"] for r in jobs.stream_event_day_counts_with_watermark(spark, tables).collect()}
-    rows = jobs.land_increment_csv(spark, tables).where(F.col("date_time").isNotNull())
-    landed = rows.groupBy(F.to_date(F.substring("date_time", 1, 10)).alias("d")).count().collect()
-    per_day = {r["d"]: r["count"] for r in landed}
-    assert counted
-    assert all(0 < n <= per_day[d] for d, n in counted.items())
-    assert max(counted) < max(per_day)
+def test_watermark_closes_days_and_drops_late_rows(spark):
+    """One file a micro-batch.  The last file brings a row for a day that is closed by then."""
+    line = "1,{},{} 10:00:00,1,Alton,10,Ada,Reed,100,Tea,1,1.00,shipped"
+    days = {
+        "2024-05-02": ["2024-05-01", "2024-05-01", "2024-04-30"],
+        "2024-05-06": ["2024-05-05", "2024-05-05"],
+        "2024-05-10": ["2024-05-09", "2024-05-05"],
+        "2024-05-20": ["2024-05-19", "2024-05-01"],
+    }
+    current = [x for d, events in days.items() if d != "2024-05-02" for x in csv_lines(d, f"{d}.csv", "\n".join(line.format(f"{d}{n}", e) for n, e in enumerate(events)), True)]
+    legacy = csv_lines("2024-05-02", "old.csv", "\n".join(line.format(f"a{n}", e) for n, e in enumerate(days["2024-05-02"])), False)
+    counted = jobs.stream_event_day_counts_with_watermark(spark, write_tables(spark, current=current, legacy=legacy), files_per_batch=1)
+    assert {r["event_day"]: (r["rows"], r["dropped"]) for r in counted.collect()} == {
+        day("2024-04-30"): (1, 0),
+        day("2024-05-01"): (2, 1),
+        day("2024-05-05"): (3, 0),
+        day("2024-05-09"): (1, 0),
+    }
