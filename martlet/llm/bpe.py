@@ -177,11 +177,13 @@ def encode_documents(docs: DataFrame, path: str | None = None, text_col: str = "
     A null or empty text has no ids, that is, empty bytes.  All other columns and
     repeated rows stay; a column already named ``ids_col`` is replaced.
     """
-    codec = codec_of(docs.sparkSession, tokenizer_path(path))
+    with open(tokenizer_path(path), encoding="utf-8") as f:
+        spec = docs.sparkSession.sparkContext.broadcast(f.read())
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = codec()
+        # One codec for each task: workers that wait between tasks would keep its words in memory.
+        encoder = BpeCodec(spec.value)
         for texts in batches:
             yield texts.map(lambda t: encoder.encode(t).tobytes())
 
