@@ -32,14 +32,21 @@ def tables(data_root):
 
 
 @pytest.fixture(autouse=True)
-def plans_before_storing(monkeypatch):
-    """Jobs that store their result return the plan that would be written, not a scan of the stored table."""
-    monkeypatch.setattr(TableStore, "write", lambda self, name, df: df)
+def stored_plans(monkeypatch):
+    """The plans of all tables that a job stores, in order."""
+    plans, prepare = [], TableStore.prepare
+
+    def noted(self, name, df, **options):
+        plans.append(plan_text(df))
+        return prepare(self, name, df, **options)
+
+    monkeypatch.setattr(TableStore, "prepare", noted)
+    return plans
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_no_python_and_no_cartesian(spark, tables, name):
-    text = plan_text(getattr(jobs, name)(spark, tables))
+def test_no_python_and_no_cartesian(spark, tables, name, stored_plans):
+    text = "\n".join([plan_text(getattr(jobs, name)(spark, tables)), *stored_plans])
     for bad in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text, (name, bad)
 
@@ -58,6 +65,6 @@ def test_as_of_filter_reaches_the_manifest_scan(spark, tables):
     assert "PushedFilters: [IsNotNull(batch_date), LessThanOrEqual(batch_date" in text
 
 
-def test_staging_merge_is_one_shuffle_on_the_key(spark, tables):
-    text = plan_text(jobs.stage_increments(spark, tables))
-    assert text.count("Exchange hashpartitioning(uniq_id") == 1
+def test_staging_merge_is_one_shuffle_on_the_key(spark, tables, stored_plans):
+    jobs.stage_increments(spark, tables)
+    assert stored_plans[-1].count("Exchange hashpartitioning(uniq_id") == 1

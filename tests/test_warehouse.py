@@ -8,7 +8,7 @@ import pytest
 
 from martlet import jobs
 from martlet.operators.dimension import DimensionLoadError
-from martlet.plans.warehouse import run_daily_load
+from martlet.plans.warehouse import FactLoadError, run_daily_load
 from martlet.session import work_dir
 from martlet.sources.store import TableStore
 from martlet.sources.tables import MartInputs, read_table
@@ -77,6 +77,19 @@ def test_failing_day_stops_before_its_facts_and_resumes(spark, tables):
     assert {t: store.version(t) for t in versions} == versions
 
 
+def test_an_event_outside_the_calendar_ends_the_load_at_the_day_before(spark):
+    days = {"2024-05-02": DAY_1, "2024-05-04": DAY_3.replace("2024-05-03", "2055-05-03")}
+    files = [(d, day(d), "v2", ts(f"{d} 23:00:00"), d) for d in days]
+    folder = write_tables(spark, current=[x for d, text in days.items() for x in csv_lines(d, d, text, True)], manifest=files)
+    dims = {n: read_table(spark, folder, n) for n in ("d_city", "d_customer", "d_item")}
+    root = work_dir(spark, "outside")
+    with pytest.raises(FactLoadError):
+        run_daily_load(spark, MartInputs.read(spark, folder), dims, root)
+    store = TableStore(spark, root)
+    assert [r["uniq_id"] for r in store.read("f_sales").collect()] == ["a1"]
+    assert [r["file_name"] for r in store.read("loaded_files").collect()] == ["2024-05-02"]
+
+
 def test_corrected_and_late_files_are_applied(spark, tables):
     """The failed day's file comes again without its wrong line, then a refund arrives late for day 1."""
     dims = {n: read_table(spark, tables, n) for n in ("d_city", "d_customer", "d_item")}
