@@ -20,6 +20,16 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
+def packed(hashes: Column) -> Column:
+    """The hashes one behind the other, 16 hex digits each: any run of words is one cut away."""
+    return F.array_join(F.transform(hashes, lambda h: F.hex(h.bitwiseOR(F.lit(-(1 << 63))))), "").cast("binary")
+
+
+def run_hash(packed_words: Column, first: Column, n: Column | int) -> Column:
+    """One hash for the ``n`` words from word number ``first`` on."""
+    return F.xxhash64(F.substring(packed_words, first * 16 + 1, F.lit(n) * 16))
+
+
 def choices(min_words: int) -> int:
     """How many words of a window may be its anchor: a power of two, about two thirds."""
     return 1 << (max(1, min_words * 2 // 3).bit_length() - 1)
@@ -44,22 +54,31 @@ def anchored_spans(texts: DataFrame, min_words: int) -> DataFrame:
         ranked = ranked.withColumn("lowest", F.zip_with("lowest", shifted, lambda a, b: F.least(a, b)))
         step *= 2
     n_windows = F.size("words") - (min_words - 1)
-    changes = F.filter(
-        F.sequence(F.lit(0), F.greatest(n_windows, F.lit(1)) - 1),
-        lambda at: (n_windows > 0) & ((at == 0) | (F.get("lowest", at) != F.get("lowest", at - 1))),
-    )
+    minima = F.array_distinct(F.slice("lowest", 1, F.greatest(n_windows, F.lit(0))))
 
-    def span(at: Column, i: Column) -> Column:
-        n = F.coalesce(F.get("starts", i + 1), n_windows) - at
-        place = F.get("lowest", at).bitwiseAND(F.lit(PLACE)).cast("int")
-        return F.struct(
-            at.alias("at"),
-            n.alias("n"),
-            F.xxhash64(F.slice("words", place + 1, min_words - width + 1)).alias("anchor"),
-            F.xxhash64(F.slice("words", at + 1, n + (min_words - 1))).alias("span"),
-        )
+    def place(lowest: Column) -> Column:
+        return lowest.bitwiseAND(F.lit(PLACE)).cast("int")
 
-    return ranked.withColumn("starts", changes).select("doc", "body_hash", F.inline(F.transform("starts", span)))
+    def start(lowest: Column, i: Column) -> Column:
+        """A lower word is the anchor from when it comes into reach, a higher one when the last has left."""
+        last = F.get("minima", i - 1)
+        return F.when(i == 0, 0).when(lowest < last, place(lowest) - (width - 1)).otherwise(place(last) + 1)
+
+    # A lambda's argument is computed once, a column that a lambda reads once for every call.
+    def spans(words: Column) -> Column:
+        def span(at: Column, i: Column) -> Column:
+            n = F.coalesce(F.get("starts", i + 1), n_windows) - at
+            return F.struct(
+                at.alias("at"),
+                n.alias("n"),
+                run_hash(words, place(F.get("minima", i)), min_words - width + 1).alias("anchor"),
+                run_hash(words, at, n + (min_words - 1)).alias("span"),
+            )
+
+        return F.transform("starts", span)
+
+    ranked = ranked.withColumn("minima", minima).withColumn("starts", F.transform("minima", start))
+    return ranked.select("doc", "body_hash", F.inline(F.flatten(F.transform(F.array(packed(F.col("words"))), spans))))
 
 
 def windows_of(texts: DataFrame, spans: DataFrame, min_words: int) -> DataFrame:
@@ -68,16 +87,16 @@ def windows_of(texts: DataFrame, spans: DataFrame, min_words: int) -> DataFrame:
         spans.groupBy("doc", "body_hash").agg(F.collect_list(F.struct("at", "n", "anchor")).alias("spans")), "spans-to-compare"
     ).withColumnsRenamed({"doc": "span_doc", "body_hash": "span_hash"})
     same = F.col("doc").eqNullSafe(F.col("span_doc")) & (F.col("body_hash") == F.col("span_hash"))
-    # A lambda's argument is computed once, a column that a lambda reads once for every call.
+
     def windows(words: Column) -> Column:
         return F.flatten(F.transform("spans", lambda span: F.transform(
             F.sequence(span["at"], span["at"] + span["n"] - 1),
             lambda at: F.struct(
-                at.alias("at"), span["anchor"].alias("anchor"), F.xxhash64(F.slice(words, at + 1, min_words)).alias("content")
+                at.alias("at"), span["anchor"].alias("anchor"), run_hash(words, at, min_words).alias("content")
             ),
         )))
 
-    found = F.flatten(F.transform(F.array(word_hashes(F.col("body"))), windows))
+    found = F.flatten(F.transform(F.array(packed(word_hashes(F.col("body")))), windows))
     return texts.join(wanted.hint("merge"), same).select("doc", "body_hash", F.inline(found))
 
 
