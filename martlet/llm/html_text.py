@@ -28,9 +28,12 @@ SIBLING_TAGS = {
     "p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
     "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
 }
+# Only these, and elements inside them, can close themselves with a slash.
+DRAWING_TAGS = frozenset({"svg", "math"})
 CLOSES_PARAGRAPH = BLOCK_TAGS - {"button", "body", "html", "head", "td", "th", "tr", "option", "caption"}
 
 WHITE_SPACE = re.compile(r"\s+")
+COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>)", re.DOTALL)
 NAME_PARTS = re.compile(r"[a-z]{2,}")
 
 
@@ -100,6 +103,13 @@ class BlockParser(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag not in VOID_TAGS and self._last(DRAWING_TAGS, frozenset()) is not None:
+            self._leave(len(self.open) - 1)
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """Where the comment at ``i`` ends; one that nothing ends runs to the end of the page, as in browsers."""
+        comment = COMMENT.match(self.rawdata, i)
+        return comment.end() if comment else len(self.rawdata)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:

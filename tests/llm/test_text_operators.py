@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from martlet.llm.bpe import BpeCodec, decode_documents, encode_documents, token_digests
 from martlet.llm.decontamination import BenchmarkAutomaton, benchmark_overlap, decontaminated
 from martlet.llm.exact_duplicates import exact_duplicates
-from martlet.llm.html_text import main_text, train_block_field, with_main_text
+from martlet.llm.html_text import blocks_of, main_text, train_block_field, with_main_text
 from martlet.llm.line_dedup import without_repeated_runs
 from martlet.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from martlet.llm.packing import best_fit_decreasing, packed_sequences
@@ -212,6 +212,21 @@ def test_toxicity_learns_stems_from_positive_and_unlabelled_text(spark, odd):
 PAGE = '<html><head><title>t</title></head><body><nav><a href="/">Home</a></nav><div class="x"><h1>{0}</h1><p>{1} <b>bold</b>&amp; more.<br>Next<p>{0} again.</div><footer>Made by us</footer>'
 
 
+@pytest.mark.parametrize(
+    "html, texts",
+    [
+        ('<p>a</p><svg width="1"/><p>b</p>', ["a", "b"]),
+        ('<p>a <svg><path d="x"/><g/><text>no</text></svg>b</p>', ["a b"]),
+        ("<div/><p>a</p><script/>no</script><p>b</p>", ["a", "b"]),
+        ("<p>a<!-- no --!>b<!-->c<!-- > no -->d</p>", ["abcd"]),
+        ("<p>a</p><!-- no <p>no</p>", ["a"]),
+        ('<script>x = "<!--"</script><p>a</p>', ["a"]),
+    ],
+)
+def test_blocks_of_odd_markup(html, texts):
+    assert [block.text for block in blocks_of(html)] == texts
+
+
 def test_main_text_of_unseen_pages(spark):
     draw = random.Random(4)
     lines = [" ".join(draw.choices(["lorem", "ipsum", "dolor,", "sit"], k=draw.randint(3, 20))) for _ in range(60)]
