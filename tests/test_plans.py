@@ -1,11 +1,13 @@
 """Physical plans: no Python in the hot path, no cartesian products, pruned scans."""
 
+import datetime as dt
 import os
 
 import pytest
 
 from martlet import jobs
-from martlet.sources.store import TableStore
+from martlet.plans import warehouse
+from martlet.sources.store import BatchStore, TableStore
 
 JOBS = [
     "stage_increments",
@@ -68,3 +70,74 @@ def test_as_of_filter_reaches_the_manifest_scan(spark, tables):
 def test_staging_merge_is_one_shuffle_on_the_key(spark, tables, stored_plans):
     jobs.stage_increments(spark, tables)
     assert stored_plans[-1].count("Exchange hashpartitioning(uniq_id") == 1
+
+
+def moves_by_key(text: str) -> int:
+    """How often a row is dealt out by its order key on its way through a plan."""
+    above, most = [], 0
+    for line in text.split("== Initial Plan ==")[-1].splitlines():
+        depth = len(line) - len(line.lstrip(" :+-*"))
+        above = [d for d in above if d < depth]
+        if "Exchange hashpartitioning(uniq_id" in line:
+            above.append(depth)
+            most = max(most, len(above))
+    return most
+
+
+@pytest.mark.parametrize("name", ["replay_past_batch", "staging_history"])
+def test_rows_are_dealt_out_by_key_once(spark, tables, name):
+    assert moves_by_key(plan_text(getattr(jobs, name)(spark, tables))) == 1
+
+
+def test_landed_rows_do_not_move_to_meet_their_files(spark, tables):
+    """Also not when Spark takes the list of files for a large table."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(jobs.staging_as_of_date(spark, tables))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in text
+    assert text.count("Exchange hashpartitioning(uniq_id") == 1
+
+
+def test_dimension_loads_merge_only_the_columns_they_use(spark, tables, monkeypatch):
+    seen, load = [], jobs.load_dimension
+    monkeypatch.setattr(jobs, "load_dimension", lambda spec, dim, staged: seen.append(staged.columns) or load(spec, dim, staged))
+    jobs.load_d_city(spark, tables)
+    jobs.sales_wide_table(spark, tables)
+    assert seen[0] == ["uniq_id", "city_id", "city_name"]
+    assert all("first_name" not in columns for columns in seen)
+
+
+def test_a_later_load_merges_only_the_orders_it_brings(spark, tables, monkeypatch, tmp_path):
+    inputs, dims = jobs.MartInputs.read(spark, tables), jobs._dims(spark, tables)
+    rows, prepare = {}, TableStore.prepare
+
+    def counted(self, name, df, **options):
+        written = prepare(self, name, df, **options)
+        rows[name] = self.read_written(written).count()
+        return written
+
+    monkeypatch.setattr(TableStore, "prepare", counted)
+    warehouse.run_daily_load(spark, inputs, dims, str(tmp_path), dt.date(2024, 12, 15))
+    warehouse.run_daily_load(spark, inputs, dims, str(tmp_path))
+    assert 0 < rows["day_versions"] < rows["staging"] / 10
+    store = TableStore(spark, str(tmp_path))
+    expected = jobs.stage_increments(spark, tables)
+    got = store.read("staging").select(*expected.columns)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    report, whole = store.read("f_customer_retention"), jobs.customer_retention(spark, tables)
+    assert report.exceptAll(whole).isEmpty() and whole.exceptAll(report).isEmpty()
+
+
+def test_streamed_sums_merge_only_their_own_columns(spark, tables, monkeypatch):
+    plans, write = {}, BatchStore.write
+
+    def noted(self, name, version, df):
+        plans[name] = df.schema.simpleString()
+        return write(self, name, version, df)
+
+    monkeypatch.setattr(BatchStore, "write", noted)
+    jobs.stream_customer_week_orders(spark, tables)
+    assert "customer_id" in plans["derived_changes"] and "name" not in plans["derived_changes"]
