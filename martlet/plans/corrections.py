@@ -145,8 +145,10 @@ def late_correction_impact(inputs: MartInputs) -> DataFrame:
     rows = snapshot_state(inputs.user_order_log).withColumn("file", F.lit(0)).unionByName(landed)
 
     content = F.struct(*(c for c in STAGING_COLUMNS if c != "uniq_id"))
-    before = F.lag(content).over(Window.partitionBy("uniq_id").orderBy("file"))
-    versions = versions_in_force(rows, "file", "replaced_by").select("*", before.isNull().alias("new"), (~content.eqNullSafe(before)).alias("differs"))
+    before = F.col("replaced")
+    versions = versions_in_force(rows, "file", "replaced_by", content).select(
+        "*", before.isNull().alias("new"), (~content.eqNullSafe(before)).alias("differs")
+    )
     corrections = versions.where("differs AND NOT new").groupBy("file").agg(F.count(F.lit(1)).alias("corrections"))
 
     steps = F.array(

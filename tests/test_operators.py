@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from martlet.operators.keys import assign_ids
-from martlet.operators.merge import latest_per_key
+from martlet.operators.merge import latest_of_each, latest_per_key, repeated_and_single
 from martlet.operators.topk import top_k
 
 rows_strategy = st.lists(
@@ -37,6 +37,18 @@ def test_latest_per_key_matches_brute_force(spark, rows, parts):
     assert got == {(k, *t) for k, t in best.items()}
 
 
+def test_rows_of_single_keys_stay_where_they_are(spark):
+    rows = [(f"k{n}", 1, n) for n in range(200)] + [("k7", 2, -7), (None, 1, 0), (None, 2, 1)]
+    df = spark.createDataFrame(rows, "k string, o int, v int").repartition(5)
+    repeated, single = ([tuple(r) for r in part.collect()] for part in repeated_and_single(df, ["k"]))
+    assert {r[0] for r in repeated} == {"k7", None} and len(repeated) == 4
+    assert sorted(repeated + single, key=str) == sorted(rows, key=str)
+    assert "hashpartitioning(k" not in repeated_and_single(df, ["k"])[1]._jdf.queryExecution().executedPlan().toString()
+    merges = (merge(df, ["k"], ["o"], ["o", "v"]) for merge in (latest_of_each, latest_per_key))
+    first, second = ({tuple(r) for r in merged.collect()} for merged in merges)
+    assert first == second and len(first) == 201
+
+
 @settings(max_examples=10, deadline=None)
 @given(st.sets(st.integers(-1000, 1000), max_size=60), st.integers(0, 50), st.integers(1, 5))
 def test_ids_are_dense_and_stable(spark, keys, start, buckets):
