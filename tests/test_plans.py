@@ -6,7 +6,8 @@ import os
 import pytest
 
 from martlet import jobs
-from martlet.plans import warehouse
+from martlet.operators import merge
+from martlet.plans import history, staging, warehouse
 from martlet.sources.store import BatchStore, TableStore
 
 JOBS = [
@@ -141,3 +142,19 @@ def test_streamed_sums_merge_only_their_own_columns(spark, tables, monkeypatch):
     monkeypatch.setattr(BatchStore, "write", noted)
     jobs.stream_customer_week_orders(spark, tables)
     assert "customer_id" in plans["derived_changes"] and "name" not in plans["derived_changes"]
+
+
+@pytest.mark.parametrize("name", ["retention_append_mode", "retention_incremental_refresh"])
+def test_only_orders_that_come_again_are_merged(spark, tables, name, monkeypatch):
+    merged, split = [], merge.repeated_and_single
+
+    def noted(df, keys):
+        repeated, single = split(df, keys)
+        merged.append((repeated.count(), df.count()))
+        return repeated, single
+
+    for module in (merge, history, staging):
+        monkeypatch.setattr(module, "repeated_and_single", noted)
+    getattr(jobs, name)(spark, tables)
+    assert sum(all_rows for _, all_rows in merged) > 1000
+    assert sum(rows for rows, _ in merged) < sum(all_rows for _, all_rows in merged) / 3
