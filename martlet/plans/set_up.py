@@ -83,7 +83,7 @@ def set_up_mart(spark: SparkSession, inputs: MartInputs, dims: dict[str, DataFra
     store = TableStore(spark, root)
     steps = [after_step(store, 1, create_mart(store))]
     try:
-        tables = {STAGING: store.prepare(STAGING, staging_state(inputs))}
+        tables = {STAGING: store.prepare(STAGING, staging_state(inputs, by_key=False))}
         staged = store.read_written(tables[STAGING])
         loaded = {spec.name: store.prepare(spec.name, load_dimension(spec, dims[spec.name], staged)) for spec in DIMENSIONS}
         known = {name: store.read_written(dim) for name, dim in loaded.items()}
