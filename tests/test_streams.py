@@ -6,12 +6,14 @@ round trip.
 """
 
 import os
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
 
 from martlet import jobs
 from martlet.session import work_dir
+from martlet.streaming import aggregates
 from martlet.sources.landing import land_files, read_landed, read_landed_day
 from scenario import csv_lines, day, ts, write_tables
 
@@ -72,6 +74,28 @@ def test_micro_batches_write_only_what_they_bring(spark):
         assert {tuple(r) for r in stream.staging().collect()} == expected and len(expected) == 23
 
 
+@pytest.mark.parametrize("name", ["retention_approx", "customer_week_orders"])
+def test_derived_tables_store_only_what_a_micro_batch_changes(spark, name):
+    """The second micro-batch moves and refunds one order; 20 other customers keep their rows."""
+    snapshot = [(f"s{n}", ts("2024-05-01 10:00:00"), 1, "Alton", 30 + n, "Ada", "Reed", 100, "Tea", 1, D("2.00"), "shipped") for n in range(20)]
+    legacy = [(day("2024-05-01"), "f0.csv", 1, 1, "k0", *ROWS[3][5:15])]
+    files = [(f"f{n}.csv", day(f"2024-05-0{n + 1}"), "v2" if n else "v1", ts(f"2024-05-0{n + 2} 01:00:00"), f"i{n}") for n in range(3)]
+    folder = write_tables(spark, current=ROWS, legacy=legacy, manifest=files, snapshot=snapshot)
+    table, view, expected = {
+        "retention_approx": (aggregates.APPROX_REPORT, aggregates.retention_view, jobs.customer_retention(spark, folder)),
+        "customer_week_orders": (
+            aggregates.CUSTOMER_WEEK_ORDERS,
+            aggregates.customer_week_orders_view,
+            jobs.classify_sales(spark, folder).select("customer_id", "period_id", "orders_in_week").distinct(),
+        ),
+    }[name]
+    stream, landing, checkpoint = jobs._streaming(spark, folder, "derived", {name: table})
+    stream.run(landing, checkpoint, 1)
+    assert stream.store.newest(name) == 2 and stream.store.read(name).count() <= 4
+    got = [tuple(r) for r in view(stream.store.read_all(name)).collect()]
+    assert sorted(got, key=str) == sorted((tuple(r) for r in expected.collect()), key=str)
+
+
 def test_streamed_aggregates_match_batch(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     exact = {(r[0], r[2]): tuple(r) for r in jobs.customer_retention(spark, tables).collect()}
