@@ -7,8 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm.tables import fresh, read_table, text_or_empty
@@ -20,10 +19,13 @@ UPPER_TO_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 # The same over UTF-8 bytes, as a table: capitals become small, all that parts words becomes a space.
 BYTES_OF_WORDS = bytes(b if b > 0x7F else ord(c) if (c := chr(b).lower()).isalnum() else 0x20 for b in range(256))
 
-# Words of the benchmark that one automaton holds (about 0.2 GB in a worker). A
-# larger benchmark is searched in several passes over the documents.
+# Words of the benchmark that one automaton holds (about 0.2 GB in a worker). Texts
+# are searched with one after the other if the benchmark is larger.
 WORDS_PER_AUTOMATON = 300_000
 
+# Words of a text inside benchmark windows, the ranges they form, and the items they come from.
+Overlap = tuple[int, list[tuple[int, int]], list[str]]
+
 
 def words_of(text: str) -> list[bytes]:
     """The words of a text in lower case, as UTF-8."""
@@ -159,18 +161,15 @@ def automata(benchmark: DataFrame, window: int, id_col: str, text_col: str) -> I
     yield BenchmarkAutomaton(block, window)
 
 
-def search_with(automaton: Broadcast) -> Callable[..., Column]:
-    """A column function that searches texts with a broadcast automaton."""
+def search_of(benchmark: DataFrame, window: int, id_col: str, text_col: str) -> Callable[[list[bytes]], Overlap]:
+    """A function for tasks that finds in a text's words what they share with the whole benchmark."""
+    context = benchmark.sparkSession.sparkContext
+    shared = [context.broadcast(automaton) for automaton in automata(benchmark, window, id_col, text_col)]
 
-    @F.pandas_udf("n_words long, spans array<struct<start:int,end:int>>, items array<string>")
-    def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            rows = []
-            for text in texts:
-                words = words_of(text)
-                spans, items = automaton.value.search(words)
-                rows.append((len(words), [{"start": a, "end": b} for a, b in spans], sorted(items)))
-            yield pd.DataFrame(rows, columns=["n_words", "spans", "items"])
+    def search(words: list[bytes]) -> Overlap:
+        found = [automaton.value.search(words) for automaton in shared]
+        spans = merged(span for spans, _ in found for span in spans)
+        return sum(end - start for start, end in spans), spans, sorted(set().union(*(items for _, items in found)))
 
     return search
 
@@ -192,31 +191,28 @@ def benchmark_overlap(
     match nothing; repeated rows and items are each treated alike.  A column that
     already has the name of the new one is replaced.
     """
-    spark, (column,) = docs.sparkSession, fresh(docs, "found_windows")
-    result = docs
-    columns = []
-    for automaton in automata(benchmark, window, item_id_col, item_text_col):
-        search = search_with(spark.sparkContext.broadcast(automaton))
-        columns.append(f"{column}{len(columns)}")
-        result = result.withColumn(columns[-1], search(text_or_empty(text_col)))
-    spans = merged(F.flatten(F.array(*(F.col(c).spans for c in columns)))) if len(columns) > 1 else F.col(columns[0]).spans
-    items = F.array_sort(F.array_distinct(F.flatten(F.array(*(F.col(c)["items"] for c in columns)))))
-    n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
-    overlap = F.struct(F.col(columns[0]).n_words.alias("n_words"), n_hit.alias("n_hit"), spans.alias("spans"), items.alias("items"))
-    return result.withColumn(overlap_col, overlap).drop(*columns)
+    search = search_of(benchmark, window, item_id_col, item_text_col)
 
+    @F.pandas_udf("n_words long, n_hit long, spans array<struct<start:int,end:int>>, items array<string>")
+    def overlap(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            rows = []
+            for words in map(words_of, texts):
+                n_hit, spans, items = search(words)
+                rows.append((len(words), n_hit, [{"start": a, "end": b} for a, b in spans], items))
+            yield pd.DataFrame(rows, columns=["n_words", "n_hit", "spans", "items"])
 
-def merged(spans):
-    """Overlapping ranges of several searches joined into one each."""
-    none = F.array().cast("array<struct<start:int,end:int>>")
+    return docs.withColumn(overlap_col, overlap(text_or_empty(text_col)))
 
-    def add(done, s):
-        last = F.element_at(done, -1)
-        joined = F.struct(last.start.alias("start"), F.greatest(last.end, s.end).alias("end"))
-        meets = (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1)).end >= s.start)
-        return F.when(meets, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))).otherwise(F.concat(done, F.array(s)))
 
-    return F.aggregate(F.array_sort(spans), none, add)
+def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ranges that overlap or touch joined into one each, ascending."""
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if joined and joined[-1][1] >= start:
+            start, end = joined[-1][0], max(end, joined.pop()[1])
+        joined.append((start, end))
+    return joined
 
 
 def remove_spans(text: str, spans: list[tuple[int, int]]) -> str:
@@ -240,22 +236,26 @@ def decontaminated(
 
     Passages of at least ``window`` benchmark words are cut from the text.  A
     document that consists of them to more than ``max_coverage`` goes altogether.
-    Documents without a hit stay as they are, null texts included.
+    Documents without a hit stay as they are, null texts included.  One Python function
+    searches and cuts, so a task keeps a single worker busy.
     """
-    (column,) = fresh(docs, "overlap")
-    found = benchmark_overlap(docs, benchmark, window, text_col, overlap_col=column)
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        cleaned = [remove_spans(t, [(s["start"], s["end"]) for s in r]) if len(r) else t for t, r in zip(texts, spans)]
-        return pd.Series(cleaned, dtype=object)
-
-    hit, text = F.col(column), F.col(f"`{text_col}`")
-    return (
-        found.filter(hit.n_hit <= max_coverage * hit.n_words)
-        .withColumn(text_col, F.when(hit.n_hit > 0, cut(text_or_empty(text_col), hit.spans)).otherwise(text))
-        .drop(column)
-    )
+    (column,) = fresh(docs, "cleaned")
+    search = search_of(benchmark, window, "item_id", "text")
+
+    @F.pandas_udf("kept boolean, rest string")
+    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            rows = []
+            for text in texts:
+                words = words_of(text)
+                n_hit, spans, _ = search(words)
+                kept = n_hit <= max_coverage * len(words)
+                rows.append((kept, remove_spans(text, spans) if kept and spans else None))
+            yield pd.DataFrame(rows, columns=["kept", "rest"])
+
+    # Spark would run a deterministic function again for the filter, in a Python worker of its own.
+    found = docs.withColumn(column, clean.asNondeterministic()(text_or_empty(text_col)))
+    return found.filter(F.col(column).kept).withColumn(text_col, F.coalesce(F.col(column).rest, F.col(f"`{text_col}`"))).drop(column)
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -121,6 +121,12 @@ def test_decontamination_cuts_passages_and_drops_copies(spark, odd, monkeypatch)
     assert decontaminated(odd, benchmark.limit(0)).count() == odd.count()
 
 
+def test_decontamination_needs_one_python_worker_for_each_task(spark, odd):
+    benchmark = spark.createDataFrame([(1, "six by nine")], "item_id long, text string")
+    plan = decontaminated(odd, benchmark)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_near_duplicates_against_all_pairs(spark, odd):
     draw = random.Random(5)
     base = [f"w{draw.randint(0, 400)}" for _ in range(60)]
